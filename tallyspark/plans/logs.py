@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.logs import log_day, request_url
 from tallyspark.functions.text import matches_word
 from tallyspark.operators.aggregate import count_by
+from tallyspark.operators.approx import approx_distinct, heavy_hitters
 from tallyspark.operators.topk import top_k, top_k_ascending, top_k_per_group
 from tallyspark.plans.tables import table
 from tallyspark.sources.delimited import write_csv
@@ -96,6 +97,18 @@ def grep_lines(df: DataFrame, pattern: str, line: str = "line") -> DataFrame:
     return df.filter(matches_word(line, pattern))
 
 
+def approx_top_urls(df: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Heavy-hitter URLs with estimated counts, one pass in bounded memory;
+    each estimate is within 0.05 % of the number of lines with a target."""
+    return heavy_hitters(df.select(request_url("line").alias("url")), "url", k)
+
+
+def approx_distinct_urls_per_server(df: DataFrame) -> DataFrame:
+    """Estimated number of distinct targets per server (about 1 % error)."""
+    urls = df.select("server", request_url("line").alias("url")).filter(F.col("url").isNotNull())
+    return approx_distinct(urls, "url", group="server", out="distinct_urls")
+
+
 # --- table queries ----------------------------------------------------------
 
 
@@ -154,6 +167,16 @@ def grep_log_lines_table(spark: SparkSession, base: str) -> DataFrame:
     return grep_lines(table(spark, base, "access_log"), LOG_PATTERN)
 
 
+def approx_top_urls_table(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated top 20 URLs of the access_log table."""
+    return approx_top_urls(table(spark, base, "access_log"))
+
+
+def approx_distinct_urls_per_server_table(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct URLs per server of the access_log table."""
+    return approx_distinct_urls_per_server(table(spark, base, "access_log"))
+
+
 # --- file-to-file jobs ------------------------------------------------------
 
 
