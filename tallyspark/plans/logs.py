@@ -24,6 +24,8 @@ from tallyspark.sources.text import read_lines, write_lines
 TOP_K = 20
 # Search pattern used by the table query over log lines.
 LOG_PATTERN = "post|put"
+# Collation standing in for a shell sort's locale order.
+TIE_COLLATION = "UNICODE"
 
 
 # --- jobs -------------------------------------------------------------------
@@ -61,6 +63,20 @@ def top_urls_ascending(df: DataFrame, line: str = "line", k: int = TOP_K) -> Dat
     return top_k_ascending(url_counts(df, line), "url", "access_count", k)
 
 
+def top_urls_collation_ties(df: DataFrame, line: str = "line", k: int = TOP_K, collation: str = TIE_COLLATION) -> DataFrame:
+    """The two-stage top k of lower-cased URLs as a sort-then-reduce job
+    prints it: a locale-collated sort delivers the counts, a bounded list
+    keeps the k largest with the later URLs winning ties, and the result is
+    listed by ascending count, ties in collation order.
+
+    The locale order is taken from Spark's ICU collations (``UNICODE`` is the
+    root locale), which stands in for the operating system's sort order.
+    """
+    counts = url_counts(df, line, fold_case=True).withColumn("_order", F.collate("url", collation))
+    best = counts.orderBy(F.col("access_count").desc(), F.col("_order").desc()).limit(k)
+    return best.orderBy(F.col("access_count").asc(), F.col("_order").asc()).drop("_order").coalesce(1)
+
+
 def extract_request_urls(df: DataFrame) -> DataFrame:
     """Every row with its request target (NULL when the line has none)."""
     return df.select("log_id", "server", "received_at", request_url("line").alias("url"))
@@ -127,6 +143,11 @@ def top_urls_keep_unparsed_table(spark: SparkSession, base: str) -> DataFrame:
     return top_urls(table(spark, base, "access_log"), keep_unparsed=True)
 
 
+def top_urls_collation_ties_table(spark: SparkSession, base: str) -> DataFrame:
+    """Top 20 lower-cased URLs, ascending, ties in locale collation order."""
+    return top_urls_collation_ties(table(spark, base, "access_log"))
+
+
 def top_urls_ascending_table(spark: SparkSession, base: str) -> DataFrame:
     """Top 20 URLs, smallest count first, later URL winning ties."""
     return top_urls_ascending(table(spark, base, "access_log"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def python_literal(s: pd.Series) -> pd.Series:
     """A string written as a Python string literal: single quotes unless it
     holds a single quote and no double quote, with backslashes and
