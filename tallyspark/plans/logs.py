@@ -39,15 +39,28 @@ def with_request_url(df: DataFrame, line: str = "line", url: str = "url", fold_c
     return df.withColumn(url, target)
 
 
+def _target_counts(urls: DataFrame, keys: list[str], keep_unparsed: bool = False) -> DataFrame:
+    """Lines per group of ``keys`` (the last being ``url``).
+
+    Lines without a target form one NULL group per remaining key.  Unless it
+    is kept, it is dropped after the aggregate by its count of targets, which
+    is 0: a filter on an aggregate value stays above the aggregate, so the
+    target is extracted once per line instead of once for a filter and again
+    for the grouping.
+    """
+    if keep_unparsed:
+        return count_by(urls, keys, "access_count")
+    counts = urls.groupBy(*keys).agg(F.count("url").alias("access_count"))
+    return counts.filter(F.col("access_count") > 0)
+
+
 def url_counts(df: DataFrame, line: str = "line", fold_case: bool = False, keep_unparsed: bool = False) -> DataFrame:
     """``url, access_count`` for every target; repeated lines count each time.
 
     With ``keep_unparsed`` lines without a target form one NULL group.
     """
     urls = with_request_url(df.select(line), line, fold_case=fold_case)
-    if not keep_unparsed:
-        urls = urls.filter(F.col("url").isNotNull())
-    return count_by(urls, "url", "access_count")
+    return _target_counts(urls, ["url"], keep_unparsed)
 
 
 def top_urls(
@@ -89,17 +102,15 @@ def unparsed_lines(df: DataFrame) -> DataFrame:
 
 def top_urls_per_day(df: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top k URLs of each UTC day of the request time in the line."""
-    urls = df.select(log_day("line").alias("day"), request_url("line").alias("url")).filter(
-        F.col("url").isNotNull()
-    )
-    counts = count_by(urls, ["day", "url"], "access_count")
+    urls = df.select(log_day("line").alias("day"), request_url("line").alias("url"))
+    counts = _target_counts(urls, ["day", "url"])
     return top_k_per_group(counts, "day", "url", "access_count", k)
 
 
 def top_urls_per_server(df: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top k URLs of each server."""
-    urls = df.select("server", request_url("line").alias("url")).filter(F.col("url").isNotNull())
-    counts = count_by(urls, ["server", "url"], "access_count")
+    urls = df.select("server", request_url("line").alias("url"))
+    counts = _target_counts(urls, ["server", "url"])
     return top_k_per_group(counts, "server", "url", "access_count", k)
 
 

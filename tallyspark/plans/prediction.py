@@ -64,10 +64,11 @@ def usable_pairs(ratings: DataFrame) -> DataFrame:
     """``user_id, movie_id, ts, rating``: one row per user and movie from the
     half-star ratings with the pair's latest ``ts`` (equal rows once; if they
     still differ, their mean)."""
-    rows = ratings.select("user_id", "movie_id", "ts", half_star("rating").alias("rating"))
+    raw = ratings.select("user_id", "movie_id", "ts", "rating").distinct()
+    rows = raw.select("user_id", "movie_id", "ts", half_star("rating").alias("rating"))
     rows = rows.filter(F.col("rating").isNotNull())
     latest = Window.partitionBy("user_id", "movie_id")
-    kept = rows.withColumn("_last", F.max("ts").over(latest)).filter(F.col("ts") == F.col("_last")).distinct()
+    kept = rows.withColumn("_last", F.max("ts").over(latest)).filter(F.col("ts") == F.col("_last"))
     return kept.groupBy("user_id", "movie_id").agg(F.max("ts").alias("ts"), F.avg("rating").alias("rating"))
 
 

@@ -104,12 +104,15 @@ def latest_pair_ratings(df: DataFrame) -> DataFrame:
     only the rows with the latest ``ts`` of the pair, equal rows once; if the
     kept rows still differ, the mean of their usable ratings."""
     latest = Window.partitionBy("user_id", "movie_id")
+    # Equal rows are removed first: the partial aggregate of ``distinct``
+    # collapses a flood of copies before any shuffle, so the window only sees
+    # one row per distinct (ts, rating) of a pair.
     kept = (
         df.select("user_id", "movie_id", "rating", "ts")
+        .distinct()
         .withColumn("_last", F.max("ts").over(latest))
         .filter(F.col("ts") == F.col("_last"))
         .drop("_last")
-        .distinct()
     )
     return _ratings(kept, "user_id", "movie_id").groupBy("user_id", "movie_id").agg(F.avg("r").alias("r"))
 
