@@ -27,22 +27,38 @@ def merge_counts(df: DataFrame, key: str | Sequence[str], n: str = "n", out: str
     return df.groupBy(*_keys(key)).agg(F.sum(F.col(n)).cast("bigint").alias(out or n))
 
 
-def mean_by(df: DataFrame, key: str | Sequence[str], value: str, average: str = "average") -> DataFrame:
-    """Arithmetic mean of the non-NULL values per key (NULL if none)."""
-    return df.groupBy(*_keys(key)).agg(F.avg(F.col(value)).alias(average))
+def _mean(value: Column, scale: int | None) -> Column:
+    if scale is None:
+        return F.avg(value)
+    # Summing as DECIMAL makes the mean independent of the order in which
+    # partial sums meet; values are rounded to ``scale`` places first.
+    total = F.sum(value.cast(f"decimal(28,{scale})"))
+    return F.try_divide(total.cast("double"), F.count(value).cast("double"))
 
 
-def partial_mean_columns(value: Column, average: str = "average", n: str = "n") -> list[Column]:
+def mean_by(
+    df: DataFrame, key: str | Sequence[str], value: str, average: str = "average", scale: int | None = None
+) -> DataFrame:
+    """Arithmetic mean of the non-NULL values per key (NULL if none).
+
+    With ``scale`` the values are summed exactly as decimals with that many
+    places, so the result does not depend on partitioning.
+    """
+    return df.groupBy(*_keys(key)).agg(_mean(F.col(value), scale).alias(average))
+
+
+def partial_mean_columns(value: Column, average: str = "average", n: str = "n", scale: int | None = None) -> list[Column]:
     """Aggregate expressions of a mergeable mean: the mean and its count."""
-    return [F.avg(value).alias(average), F.count(value).alias(n)]
+    return [_mean(value, scale).alias(average), F.count(value).alias(n)]
 
 
 def partial_mean(
-    df: DataFrame, key: str | Sequence[str], value: str, average: str = "average", n: str = "n"
+    df: DataFrame, key: str | Sequence[str], value: str, average: str = "average", n: str = "n",
+    scale: int | None = None,
 ) -> DataFrame:
     """Mean with its count per key, so that it can be merged later.  A group
     without values keeps a NULL mean and a count of 0."""
-    return df.groupBy(*_keys(key)).agg(*partial_mean_columns(F.col(value), average, n))
+    return df.groupBy(*_keys(key)).agg(*partial_mean_columns(F.col(value), average, n, scale))
 
 
 def merge_means(

@@ -29,15 +29,15 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables: the session's checkpoint
     folder (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
 
-    Jobs that must store intermediate rounds or streaming state write below
-    it, each run in its own new subfolder.  It must be set: on a cluster it
-    has to be a folder every executor can reach.
+    Jobs that store intermediate rounds, models or checkpoints write below
+    it, each run in its own new subfolder.  When the session has none, a
+    ``checkpoints`` folder below the session's warehouse directory is set as
+    the checkpoint folder; on a cluster the warehouse is shared storage.
     """
-    folder = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir or call SparkContext.setCheckpointDir"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(f"{warehouse.rstrip('/')}/checkpoints")
+        folder = sc.getCheckpointDir()
     return folder.rstrip("/")

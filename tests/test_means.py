@@ -116,3 +116,24 @@ def test_merge_means_weights_by_count(spark):
     got = {r.key: (r.average, r.n) for r in merge_means(df, "key").collect()}
     assert got == {"a": (4.0, 4), "b": (None, 0), "c": (None, 0)}
     assert merge_means(df.limit(0), "key").count() == 0
+
+
+def test_general_mean_jobs(spark):
+    from tallyspark.plans import means
+
+    df = spark.createDataFrame([("2020-01-01", "x", "1.5"), ("2020-05-01", "x", "2.5"), ("2021-01-01", "y", "bad")],
+                               "d string, c string, v string")
+    assert sorted(map(tuple, means.yearly_mean(df, "d", "v").collect())) == [("2020", 2.0, 2), ("2021", None, 0)]
+    assert sorted(map(tuple, means.class_mean(df, "c", "v", scale=2).collect())) == [("x", 2.0, 2)]
+    got = sorted(map(tuple, means.rating_ranges(df, "c", "v").collect()), key=repr)
+    assert got == [("x", "Range-2", 2.0), ("y", None, None)]
+
+
+def test_decimal_scale_is_order_independent(spark):
+    from tallyspark.operators.aggregate import mean_by
+
+    rows = [("k", v) for v in [0.1, 0.2, 0.3, 1e6, 0.7] * 50]
+    df = spark.createDataFrame(rows, "k string, v double")
+    a = mean_by(df.repartition(1), "k", "v", scale=2).first().average
+    b = mean_by(df.repartition(7), "k", "v", scale=2).first().average
+    assert a == b == pytest.approx(sum(v for _, v in rows) / len(rows))
