@@ -92,7 +92,12 @@ def fit_biases(
     user_shrink: float = USER_SHRINK,
     movie_shrink: float = MOVIE_SHRINK,
 ) -> BiasModel:
-    """Fits global mean, user and movie biases by alternating steps."""
+    """Fits global mean, user and movie biases by alternating steps.
+
+    The training pairs are checkpointed once, so that every step reads them
+    back instead of recomputing them from the raw ratings.
+    """
+    train = train.select("user_id", "movie_id", "rating").checkpoint()
     mean = train.agg(F.avg("rating")).first()[0]
     if mean is None:
         raise ValueError("no training ratings")
