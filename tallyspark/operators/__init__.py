@@ -2,6 +2,7 @@
 
 from tallyspark.operators.aggregate import (
     count_by,
+    latest_mean,
     mean_by,
     merge_counts,
     merge_means,
@@ -23,6 +24,7 @@ from tallyspark.operators.topk import top_k, top_k_ascending, top_k_per_group
 
 __all__ = [
     "count_by",
+    "latest_mean",
     "mean_by",
     "merge_counts",
     "merge_means",

@@ -81,3 +81,27 @@ def merge_means(
         F.when(F.col("_n") > 0, F.col("_weighted") / F.col("_n")).alias(average),
         F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias(n),
     )
+
+
+def latest_mean(
+    df: DataFrame, key: str | Sequence[str], order: str, value: str, out: str = "latest",
+    order_out: str | None = None,
+) -> DataFrame:
+    """Per key, the mean of the non-NULL ``value`` over the rows with the
+    greatest ``order`` (NULL when none of those rows has a value).
+
+    Built from two aggregates instead of a window: the values are summed per
+    key and order value, then the greatest order of each key is kept by a
+    ``max`` over a struct led by the order.  Both aggregates are partial, so
+    a key with a flood of rows is collapsed on every map task before the
+    shuffle instead of being sorted whole in one task.  With ``order_out``
+    the greatest order is returned under that name, before the mean.
+    """
+    keys = _keys(key)
+    per_order = df.groupBy(*keys, order).agg(F.sum(value).alias("_s"), F.count(value).alias("_c"))
+    last = per_order.groupBy(*keys).agg(F.max(F.struct(order, "_s", "_c")).alias("_last"))
+    mean = F.when(F.col("_last._c") > 0, F.col("_last._s") / F.col("_last._c"))
+    cols = [*keys]
+    if order_out:
+        cols.append(F.col(f"_last.{order}").alias(order_out))
+    return last.select(*cols, mean.alias(out))

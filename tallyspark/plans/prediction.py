@@ -14,9 +14,10 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.operators.aggregate import latest_mean
 from tallyspark.plans.ratings import half_star
 from tallyspark.plans.tables import table
 from tallyspark.session import work_dir
@@ -67,9 +68,7 @@ def usable_pairs(ratings: DataFrame) -> DataFrame:
     raw = ratings.select("user_id", "movie_id", "ts", "rating").distinct()
     rows = raw.select("user_id", "movie_id", "ts", half_star("rating").alias("rating"))
     rows = rows.filter(F.col("rating").isNotNull())
-    latest = Window.partitionBy("user_id", "movie_id")
-    kept = rows.withColumn("_last", F.max("ts").over(latest)).filter(F.col("ts") == F.col("_last"))
-    return kept.groupBy("user_id", "movie_id").agg(F.max("ts").alias("ts"), F.avg("rating").alias("rating"))
+    return latest_mean(rows, ["user_id", "movie_id"], "ts", "rating", out="rating", order_out="ts")
 
 
 def split_holdout(pairs: DataFrame, min_pairs: int = MIN_PAIRS_FOR_HOLDOUT) -> tuple[DataFrame, DataFrame]:

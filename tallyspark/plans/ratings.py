@@ -7,12 +7,12 @@ A rating is usable when its trimmed text is a decimal number; values outside
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyspark.functions.values import ceil_label, range_label, to_number
-from tallyspark.operators.aggregate import count_by, partial_mean_columns
+from tallyspark.operators.aggregate import count_by, latest_mean, partial_mean_columns
 from tallyspark.operators.topk import top_k
 from tallyspark.plans.tables import table
 from tallyspark.sources.delimited import read_csv, write_csv
@@ -103,18 +103,10 @@ def latest_pair_ratings(df: DataFrame) -> DataFrame:
     """``user_id, movie_id, r``: each user's contribution to a movie, from
     only the rows with the latest ``ts`` of the pair, equal rows once; if the
     kept rows still differ, the mean of their usable ratings."""
-    latest = Window.partitionBy("user_id", "movie_id")
-    # Equal rows are removed first: the partial aggregate of ``distinct``
-    # collapses a flood of copies before any shuffle, so the window only sees
-    # one row per distinct (ts, rating) of a pair.
-    kept = (
-        df.select("user_id", "movie_id", "rating", "ts")
-        .distinct()
-        .withColumn("_last", F.max("ts").over(latest))
-        .filter(F.col("ts") == F.col("_last"))
-        .drop("_last")
-    )
-    return _ratings(kept, "user_id", "movie_id").groupBy("user_id", "movie_id").agg(F.avg("r").alias("r"))
+    # Equal rows are removed first; the latest rows of each pair are then
+    # found by partial aggregates, so no pair is ever gathered in one task.
+    rows = _ratings(df.select("user_id", "movie_id", "rating", "ts").distinct(), "user_id", "movie_id", "ts")
+    return latest_mean(rows, ["user_id", "movie_id"], "ts", "r", out="r")
 
 
 def rating_ranges_latest_only(df: DataFrame) -> DataFrame:

@@ -137,3 +137,30 @@ def test_decimal_scale_is_order_independent(spark):
     a = mean_by(df.repartition(1), "k", "v", scale=2).first().average
     b = mean_by(df.repartition(7), "k", "v", scale=2).first().average
     assert a == b == pytest.approx(sum(v for _, v in rows) / len(rows))
+
+
+def test_latest_mean_matches_brute_force(spark):
+    import random
+
+    from tallyspark.operators.aggregate import latest_mean
+
+    rnd = random.Random(7)
+    rows = []
+    # One hot key holds a third of the rows; values may be NULL, latest
+    # order values may repeat, and some keys have no value at their latest.
+    for i in range(900):
+        key = "hot" if i % 3 == 0 else f"k{rnd.randrange(40)}"
+        value = None if rnd.random() < 0.2 else float(rnd.randrange(10))
+        rows.append((key, rnd.randrange(6), value))
+    rows += [("empty", 5, None), ("empty", 1, 2.0)]
+    df = spark.createDataFrame(rows, "k string, t int, v double").repartition(5)
+    got = {r.k: (r.t, r.latest) for r in latest_mean(df, "k", "t", "v", order_out="t").collect()}
+    want = {}
+    for key in {r[0] for r in rows}:
+        last = max(r[1] for r in rows if r[0] == key)
+        vals = [r[2] for r in rows if r[0] == key and r[1] == last and r[2] is not None]
+        want[key] = (last, sum(vals) / len(vals) if vals else None)
+    assert got.keys() == want.keys()
+    for key, (t, mean) in want.items():
+        assert got[key][0] == t
+        assert (got[key][1] is None and mean is None) or got[key][1] == pytest.approx(mean)
