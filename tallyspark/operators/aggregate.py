@@ -91,17 +91,20 @@ def latest_mean(
     greatest ``order`` (NULL when none of those rows has a value).
 
     Built from two aggregates instead of a window: the values are summed per
-    key and order value, then the greatest order of each key is kept by a
-    ``max`` over a struct led by the order.  Both aggregates are partial, so
-    a key with a flood of rows is collapsed on every map task before the
-    shuffle instead of being sorted whole in one task.  With ``order_out``
-    the greatest order is returned under that name, before the mean.
+    key and order value, then the sum and count at the greatest order of each
+    key are kept with ``max_by`` (exact, as each order value occurs once per
+    key by then).  Both aggregates are partial hash aggregates, so a key with
+    a flood of rows is collapsed on every map task before the shuffle instead
+    of being sorted whole in one task.  With ``order_out`` the greatest order
+    is returned under that name, before the mean.
     """
     keys = _keys(key)
     per_order = df.groupBy(*keys, order).agg(F.sum(value).alias("_s"), F.count(value).alias("_c"))
-    last = per_order.groupBy(*keys).agg(F.max(F.struct(order, "_s", "_c")).alias("_last"))
-    mean = F.when(F.col("_last._c") > 0, F.col("_last._s") / F.col("_last._c"))
+    last = per_order.groupBy(*keys).agg(
+        F.max(order).alias("_last"), F.max_by("_s", order).alias("_s"), F.max_by("_c", order).alias("_c")
+    )
+    mean = F.when(F.col("_c") > 0, F.col("_s") / F.col("_c"))
     cols = [*keys]
     if order_out:
-        cols.append(F.col(f"_last.{order}").alias(order_out))
+        cols.append(F.col("_last").alias(order_out))
     return last.select(*cols, mean.alias(out))
