@@ -14,6 +14,7 @@ from tallyspark.functions.logs import (
     log_hour_start,
     log_epoch_seconds,
     quoted_span,
+    request_status,
     request_url,
     split_field,
     strip_query,
@@ -38,6 +39,7 @@ __all__ = [
     "log_hour_start",
     "log_epoch_seconds",
     "quoted_span",
+    "request_status",
     "request_url",
     "split_field",
     "strip_query",

@@ -50,6 +50,13 @@ def request_url(c: Column | str) -> Column:
     return strip_query(split_field(span, " ", 1))
 
 
+def request_status(c: Column | str) -> Column:
+    """HTTP status of a log line: the three digits after the closing quote of
+    its first quoted field (the request), or NULL when there are none."""
+    code = F.regexp_extract(_col(c), r'^[^"]*"[^"]*"\s+([0-9]{3})(?:\s|$)', 1)
+    return F.when(code != "", code.cast("int"))
+
+
 def log_epoch_seconds(c: Column | str) -> Column:
     """Epoch seconds of the first bracketed time of the line, its UTC offset
     applied; NULL when absent or malformed."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.logs import log_day, request_url
+from tallyspark.functions.logs import log_day, request_status, request_url
 from tallyspark.functions.text import matches_word
 from tallyspark.operators.aggregate import count_by
 from tallyspark.operators.approx import approx_distinct, heavy_hitters
@@ -63,6 +63,15 @@ def url_counts(df: DataFrame, line: str = "line", fold_case: bool = False, keep_
     return _target_counts(urls, ["url"], keep_unparsed)
 
 
+def url_counts_by_status(df: DataFrame, line: str = "line") -> DataFrame:
+    """``url, status, access_count``: requests per target and HTTP status,
+    so that failing requests can be told apart from served ones.  The status
+    is NULL for lines with a target but no status after the request; lines
+    without a target are left out, as in ``url_counts``."""
+    urls = df.select(request_status(line).alias("status"), request_url(line).alias("url"))
+    return _target_counts(urls, ["status", "url"]).select("url", "status", "access_count")
+
+
 def top_urls(
     df: DataFrame, line: str = "line", k: int = TOP_K, fold_case: bool = False, keep_unparsed: bool = False
 ) -> DataFrame:
@@ -169,6 +178,11 @@ def url_counts_table(spark: SparkSession, base: str) -> DataFrame:
     return url_counts(table(spark, base, "access_log"))
 
 
+def url_counts_by_status_table(spark: SparkSession, base: str) -> DataFrame:
+    """Request count of every URL and HTTP status of the access_log table."""
+    return url_counts_by_status(table(spark, base, "access_log"))
+
+
 def extract_request_urls_table(spark: SparkSession, base: str) -> DataFrame:
     """Every access_log row with its request URL."""
     return extract_request_urls(table(spark, base, "access_log"))
@@ -257,6 +271,16 @@ WHERE url IS NOT NULL
 GROUP BY url
 """
 
+# The HTTP status after the request field, NULL when there is none.
+_STATUS_SQL = """CAST(nullif(regexp_extract(line, '^[^"]*"[^"]*"\\s+([0-9]{3})(\\s|$)', 1), '') AS INTEGER)"""
+
+URL_COUNTS_BY_STATUS_SQL = f"""
+SELECT url, status, count(*)::BIGINT AS access_count
+FROM (SELECT {_URL_SQL} AS url, {_STATUS_SQL} AS status FROM access_log)
+WHERE url IS NOT NULL
+GROUP BY url, status
+"""
+
 TOP_URLS_SQL = URL_COUNTS_SQL + "ORDER BY access_count DESC, url ASC LIMIT 20"
 
 TOP_URLS_CASE_FOLDED_SQL = f"""

@@ -18,6 +18,8 @@ from tallyspark.plans.tables import table
 from tallyspark.sources.delimited import read_csv, write_csv
 
 TOP_K = 20
+# Half-star ratings a movie needs before it is ranked by its mean.
+MIN_RATINGS = 10
 # Column layout of a ratings file, in file order.
 RATING_FILE_SCHEMA = StructType(
     [
@@ -99,6 +101,26 @@ def most_rated_movies(ratings: DataFrame, movies: DataFrame, k: int = TOP_K) ->
     return titled.select("movie_id", "title", "n").orderBy(F.col("n").desc(), F.col("movie_id"))
 
 
+def top_movies_by_mean_rating(
+    ratings: DataFrame, movies: DataFrame, k: int = TOP_K, min_ratings: int = MIN_RATINGS
+) -> DataFrame:
+    """``movie_id, title, average, n``: the k movies with the highest mean
+    half-star rating among those with at least ``min_ratings`` of them.
+
+    Only ratings on the half-star scale count (as in ``clean_ratings``), so
+    an off-scale value cannot lift a movie.  Ties go to more ratings, then
+    the smaller movie id.  As in ``most_rated_movies`` only the k winners are
+    joined with the catalogue, broadcast; a movie missing from the catalogue
+    keeps a NULL title.
+    """
+    stars = ratings.select("movie_id", half_star("rating").alias("r"))
+    means = stars.groupBy("movie_id").agg(*partial_mean_columns(F.col("r"))).filter(F.col("n") >= min_ratings)
+    order = [F.col("average").desc(), F.col("n").desc(), F.col("movie_id")]
+    best = means.orderBy(*order).limit(k)
+    titled = movies.select("movie_id", "title").join(F.broadcast(best), "movie_id", "right")
+    return titled.select("movie_id", "title", "average", "n").orderBy(*order)
+
+
 def latest_pair_ratings(df: DataFrame) -> DataFrame:
     """``user_id, movie_id, r``: each user's contribution to a movie, from
     only the rows with the latest ``ts`` of the pair, equal rows once; if the
@@ -176,6 +198,11 @@ def most_rated_movies_table(spark: SparkSession, base: str) -> DataFrame:
     return most_rated_movies(table(spark, base, "ratings"), table(spark, base, "movies"))
 
 
+def top_movies_by_mean_rating_table(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 best-rated movies with enough half-star ratings, with titles."""
+    return top_movies_by_mean_rating(table(spark, base, "ratings"), table(spark, base, "movies"))
+
+
 def rating_ranges_latest_only_table(spark: SparkSession, base: str) -> DataFrame:
     """Per-movie mean of each user's latest rating."""
     return rating_ranges_latest_only(table(spark, base, "ratings"))
@@ -257,6 +284,17 @@ LEFT JOIN movies AS m USING (movie_id)
 ORDER BY c.n DESC, c.movie_id ASC
 """
 
+TOP_MOVIES_BY_MEAN_RATING_SQL = f"""
+WITH stars AS (
+  SELECT movie_id, v FROM (SELECT movie_id, {_R} AS v FROM ratings)
+  WHERE v BETWEEN 0.5 AND 5.0 AND floor(v * 2) = v * 2),
+means AS (
+  SELECT movie_id, avg(v) AS average, count(v)::BIGINT AS n FROM stars GROUP BY movie_id HAVING count(v) >= 10
+  ORDER BY average DESC, n DESC, movie_id ASC LIMIT 20)
+SELECT c.movie_id, m.title, c.average, c.n FROM means AS c LEFT JOIN movies AS m USING (movie_id)
+ORDER BY c.average DESC, c.n DESC, c.movie_id ASC
+"""
+
 RATING_RANGES_LATEST_ONLY_SQL = f"""
 WITH kept AS (
   SELECT DISTINCT user_id, movie_id, rating, ts FROM ratings

@@ -73,3 +73,13 @@ def test_record_lines(spark):
 
 def test_grep_lines(log):
     assert sorted(r.log_id for r in L.grep_lines(log, "post|put").collect()) == [1]
+
+
+def test_url_counts_by_status(spark, log):
+    got = sorted((r.url, r.status, r.access_count) for r in L.url_counts_by_status(log).collect())
+    assert got == [("/A", 200, 1), ("/a", 200, 1), ("/a", 404, 1), ("/b#f", 200, 1), ("408", 408, 1)]
+    # Invented lines: a four-digit code, no code, a double space before it.
+    odd = ['h "GET /c HTTP/1.1" 2000 5', 'h "GET /c HTTP/1.1"', 'h "GET /c HTTP/1.1"  503', 'h "GET /c HTTP/1.1" 503']
+    df = spark.createDataFrame([(x,) for x in odd], "line string")
+    got = sorted((r.url, str(r.status), r.access_count) for r in L.url_counts_by_status(df).collect())
+    assert got == [("/c", "503", 2), ("/c", "None", 2)]

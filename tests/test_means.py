@@ -164,3 +164,19 @@ def test_latest_mean_matches_brute_force(spark):
     for key, (t, mean) in want.items():
         assert got[key][0] == t
         assert (got[key][1] is None and mean is None) or got[key][1] == pytest.approx(mean)
+
+
+def test_top_movies_by_mean_rating(spark):
+    # Movie 1: 5.0 twice plus an off-scale 10 that must not count; movie 2:
+    # 5.0 twice (tie on mean and count, smaller id wins); movie 3: 4.5 three
+    # times; movie 4: one rating only; movie 5 absent from the catalogue.
+    rows = [(1, "5.0"), (1, " 5 "), (1, "10"), (1, None), (2, "5.0"), (2, "5.0"), (3, "4.5"), (3, "4.5"),
+            (3, "4.5"), (4, "5.0"), (5, "1.0"), (5, "2.0")]
+    ratings = spark.createDataFrame([(i, m, v, i) for i, (m, v) in enumerate(rows)],
+                                    "user_id long, movie_id long, rating string, ts long")
+    movies = spark.createDataFrame([(m, f"M{m} (2000)", "Drama") for m in range(1, 5)],
+                                   "movie_id long, title string, genres string")
+    got = [tuple(r) for r in R.top_movies_by_mean_rating(ratings, movies, k=3, min_ratings=2).collect()]
+    assert got == [(1, "M1 (2000)", 5.0, 2), (2, "M2 (2000)", 5.0, 2), (3, "M3 (2000)", 4.5, 3)]
+    low = [tuple(r) for r in R.top_movies_by_mean_rating(ratings, movies, k=5, min_ratings=2).collect()]
+    assert low[-1] == (5, None, 1.5, 2) and len(low) == 4
