@@ -33,6 +33,30 @@ def _close_means(df: DataFrame, period: str, chars: int) -> DataFrame:
     return rows.groupBy("ticker", period).agg(*partial_mean_columns(F.col("close")))
 
 
+# Date layouts of a quote: pattern of the text and its date format.
+TRADE_DATE_LAYOUTS = (
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
+    (r"^[0-9]{4}/[0-9]{2}/[0-9]{2}$", "yyyy/MM/dd"),
+    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "MM/dd/yyyy"),
+)
+
+
+def trade_date(c: str):
+    """The calendar date of a quote written in one of ``TRADE_DATE_LAYOUTS``;
+    NULL for any other text or an impossible date such as 2021-02-30."""
+    text = F.col(c)
+    return F.coalesce(*[F.when(text.rlike(p), F.try_to_date(text, f)) for p, f in TRADE_DATE_LAYOUTS])
+
+
+def yearly_mean_close_by_trade_date(df: DataFrame) -> DataFrame:
+    """``ticker, year, average, n`` with year the calendar year of the parsed
+    quote date, so that dates written MM/DD/YYYY fall in their real year.
+    Every row counts, as in ``yearly_mean_close``; rows whose date does not
+    parse form a NULL year."""
+    rows = quotes(df).select("ticker", F.year(trade_date("date")).alias("year"), to_number("close").alias("close"))
+    return rows.groupBy("ticker", "year").agg(*partial_mean_columns(F.col("close")))
+
+
 def yearly_mean_close(df: DataFrame) -> DataFrame:
     """``ticker, year, average, n`` with year the first four characters of the
     date; a group without a usable close keeps a NULL mean and n = 0."""
@@ -109,6 +133,11 @@ def yearly_mean_close_table(spark: SparkSession, base: str) -> DataFrame:
     return yearly_mean_close(table(spark, base, "price_quotes"))
 
 
+def yearly_mean_close_by_trade_date_table(spark: SparkSession, base: str) -> DataFrame:
+    """Mean close per stock and calendar year of the parsed quote date."""
+    return yearly_mean_close_by_trade_date(table(spark, base, "price_quotes"))
+
+
 def monthly_close_partials_table(spark: SparkSession, base: str) -> DataFrame:
     """Monthly partial means of price_quotes."""
     return monthly_close_partials(table(spark, base, "price_quotes"))
@@ -170,6 +199,16 @@ FROM (SELECT ticker, date, {_CLOSE} AS c FROM price_quotes WHERE date <> 'Date')
 GROUP BY 1, 2
 """
 
+YEARLY_MEAN_CLOSE_BY_TRADE_DATE_SQL = f"""
+SELECT ticker, year(d) AS year, avg(c) AS average, count(c)::BIGINT AS n
+FROM (SELECT ticker, {_CLOSE} AS c,
+             coalesce(CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(date, '%Y-%m-%d') END,
+                      CASE WHEN regexp_full_match(date, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') THEN try_strptime(date, '%Y/%m/%d') END,
+                      CASE WHEN regexp_full_match(date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN try_strptime(date, '%m/%d/%Y') END)::DATE AS d
+      FROM price_quotes WHERE date <> 'Date')
+GROUP BY 1, 2
+"""
+
 MONTHLY_CLOSE_PARTIALS_SQL = f"""
 SELECT ticker, substr(date, 1, 7) AS month, avg(c) AS average, count(c)::BIGINT AS n
 FROM (SELECT ticker, date, {_CLOSE} AS c FROM price_quotes WHERE date <> 'Date')

@@ -19,6 +19,14 @@ def test_yearly_mean_close(spark):
     assert via == got
 
 
+def test_yearly_mean_close_by_trade_date(spark):
+    rows = [("T", "2020-01-02", "10"), ("T", "12/31/2020", "20"), ("T", "2021/01/04", "1"), ("T", "2021-02-30", "5"),
+            ("T", "Date", "Close"), ("T", "13/01/2021", "7"), ("T", "2021-06-01", "NaN")]
+    df = spark.createDataFrame(rows, "ticker string, date string, close string")
+    got = sorted((str(r.year), r.average, r.n) for r in P.yearly_mean_close_by_trade_date(df).collect())
+    assert got == [("2020", 15.0, 2), ("2021", 1.0, 1), ("None", 6.0, 2)]
+
+
 def test_clean_quotes(spark):
     cols = "ticker string, date string, open string, high string, low string, close string, adj_close string, volume string"
     rows = [("T", "2020-01-02", "1", "2", "0.5", "1.5", "", "100"), ("T", "2021-02-30", "1", "1", "1", "1", "1", "1"),
