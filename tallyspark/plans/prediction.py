@@ -96,6 +96,7 @@ def fit_biases(
     The training pairs are checkpointed once, so that every step reads them
     back instead of recomputing them from the raw ratings.
     """
+    work_dir(train.sparkSession)
     train = train.select("user_id", "movie_id", "rating").checkpoint()
     mean = train.agg(F.avg("rating")).first()[0]
     if mean is None:
