@@ -73,3 +73,22 @@ def test_grep_stream_appends_each_line_once(spark, sf001, tmp_dir):
         run_to_end(jobs.run_grep_word(spark, source, lines.schema, "Que", f"{out}/lines", f"{out}/cp", files_per_batch=1))
     got = sorted(r.line_id for r in spark.read.parquet(f"{out}/lines").collect())
     assert got == sorted(r.line_id for r in words.grep_word(lines, "Que").collect())
+
+
+def test_compacted_table_reads_the_same(spark, sf001, tmp_dir):
+    lines = table(spark, sf001, "text_lines")
+    files = _parts(lines, "line_id", f"{tmp_dir}/staged", 5)
+    source, out = f"{tmp_dir}/source", f"{tmp_dir}/out"
+    marks = []
+    for upto in (2, 4, 5):  # compact after the first two runs, not after the last
+        _feed(files, source, upto)
+        query, result = jobs.run_word_count(spark, source, lines.schema, f"{out}/table", f"{out}/cp", files_per_batch=1)
+        run_to_end(query)
+        if upto < 5:
+            marks.append(result.compact(spark))
+    assert marks == [1, 3]
+    assert sorted(os.listdir(f"{out}/table/snapshots")) == ["batch=1", "batch=3"]
+    got = sorted(map(tuple, result.read(spark).collect()))
+    assert got == sorted(map(tuple, words.word_count(lines).collect()))
+    assert result.compact(spark) == 4
+    assert sorted(map(tuple, result.read(spark).collect())) == got
