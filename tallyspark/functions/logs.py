@@ -53,8 +53,7 @@ def request_url(c: Column | str) -> Column:
 def request_status(c: Column | str) -> Column:
     """HTTP status of a log line: the three digits after the closing quote of
     its first quoted field (the request), or NULL when there are none."""
-    code = F.regexp_extract(_col(c), r'^[^"]*"[^"]*"\s+([0-9]{3})(?:\s|$)', 1)
-    return F.when(code != "", code.cast("int"))
+    return F.regexp_extract(_col(c), r'^[^"]*"[^"]*"\s+([0-9]{3})(?:\s|$)', 1).try_cast("int")
 
 
 def log_epoch_seconds(c: Column | str) -> Column:

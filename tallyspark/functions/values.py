@@ -17,17 +17,18 @@ def to_number(c: Column | str) -> Column:
 
     NULL, empty, unparsable text (``n/a``, ``4,5``, ``NaN``) all become NULL.
     Numeric input columns are passed through, with NaN turned NULL.
+
+    One regular expression runs per value: text that does not match extracts
+    as '' and casts to NULL, and the pattern admits no NaN.
     """
-    x = _col(c)
-    text = x.cast("string")
-    value = F.when(text.rlike(_DECIMAL), F.regexp_extract(text, _DECIMAL, 1).try_cast("double"))
-    return F.when(~F.isnan(value), value)
+    text = _col(c).cast("string")
+    return F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
 
 
 def to_whole_number(c: Column | str) -> Column:
     """Text to BIGINT when it is a whole number, else NULL."""
     text = _col(c).cast("string")
-    return F.when(text.rlike(_WHOLE), F.regexp_extract(text, _WHOLE, 1).try_cast("bigint"))
+    return F.regexp_extract(text, _WHOLE, 1).try_cast("bigint")
 
 
 def text_prefix(c: Column | str, n: int) -> Column:

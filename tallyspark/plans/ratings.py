@@ -137,10 +137,17 @@ def rating_ranges_latest_only(df: DataFrame) -> DataFrame:
     return labelled(means).select("movie_id", "rating_label", "average")
 
 
+# The half-star scale: twice each allowed rating, 1 to 10.
+HALF_STAR_DOUBLES = range(1, 11)
+
+
 def half_star(c: str):
-    """The rating when its trimmed text is a multiple of 0.5 from 0.5 to 5.0."""
-    v = to_number(c)
-    return F.when((v >= 0.5) & (v <= 5.0) & (F.floor(v * 2) == v * 2), v)
+    """The rating when its trimmed text is a multiple of 0.5 from 0.5 to 5.0.
+
+    Twice the value is looked up in a map from the doubled ratings to the
+    ratings, so the text is parsed once per row."""
+    scale = F.create_map(*[x for k in HALF_STAR_DOUBLES for x in (F.lit(float(k)), F.lit(k / 2))])
+    return F.try_element_at(scale, to_number(c) * 2)
 
 
 def clean_ratings(df: DataFrame) -> tuple[DataFrame, DataFrame]:
