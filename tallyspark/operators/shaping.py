@@ -51,11 +51,16 @@ def replace_value(df: DataFrame, old: str, new: str, subset: Sequence[str]) -> D
     return df.replace(old, new, subset=list(subset))
 
 
-def cap_partitions(df: DataFrame, n: int = 4) -> DataFrame:
-    """Limits partitions, and so output files, without a shuffle.  It also
-    limits the parallelism of the stage that feeds it, so use it on small or
-    filtered results."""
-    return df.coalesce(n)
+def cap_partitions(df: DataFrame, n: int = 4, shuffle: bool = False) -> DataFrame:
+    """Limits partitions, and so output files, to ``n``.
+
+    Without ``shuffle`` no data moves, but the stage that feeds it also runs
+    in at most ``n`` tasks, so use it on small results.  With ``shuffle`` the
+    rows are spread over ``n`` partitions by a round-robin exchange: the scan
+    and filters before it keep their full parallelism and only the surviving
+    rows move.
+    """
+    return df.repartition(n) if shuffle else df.coalesce(n)
 
 
 def sort_by_key(df: DataFrame, key: str) -> DataFrame:

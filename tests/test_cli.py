@@ -52,3 +52,22 @@ def test_merge_means_job(spark, tmp_dir):
     _write(f"{tmp_dir}/in/p2", ["a\t10.0\t1"])
     cli.main(["merge-means", f"{tmp_dir}/in", f"{tmp_dir}/out"])
     assert sorted(_read_dir(f"{tmp_dir}/out")) == ["a\t4.0\t4", "b\t\t0"]
+
+
+def test_grep_job_keeps_the_scan_parallel(spark, tmp_dir):
+    from tallyspark.operators.shaping import cap_partitions
+    from tallyspark.plans import words
+
+    texts = {f"{tmp_dir}/in/f{i}.txt": [f"línea {j} que {i}" if j % 3 == 0 else f"otra {j}" for j in range(50)]
+             for i in range(12)}
+    for path, lines in texts.items():
+        _write(path, lines)
+    cli.main(["grep-word", "QUE", f"{tmp_dir}/in", f"{tmp_dir}/out"])
+    want = sorted(x for lines in texts.values() for x in lines if "que" in x.split())
+    assert sorted(_read_dir(f"{tmp_dir}/out")) == want
+    assert len([f for f in os.listdir(f"{tmp_dir}/out") if f.startswith("part-")]) <= 4
+    lines = spark.read.option("maxPartitionBytes", "256").text(f"{tmp_dir}/in")
+    capped = cap_partitions(words.grep_word(lines, "que", "value"), 4, shuffle=True)
+    plan = capped._jdf.queryExecution().executedPlan().toString()
+    assert "RoundRobinPartitioning(4)" in plan
+    assert lines.rdd.getNumPartitions() > 4
