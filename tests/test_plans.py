@@ -54,3 +54,22 @@ def test_genre_join_works_on_per_movie_rows(spark, sf001):
     text = formatted(ratings.genre_rating_ranges_table(spark, sf001))
     # ratings are aggregated per movie before the join, then per genre after it
     assert nodes(text, "HashAggregate") >= 4 and "Python" not in text
+
+
+def test_latest_ratings_use_hash_aggregates_only(spark, sf001):
+    text = formatted(ratings.rating_ranges_latest_only_table(spark, sf001))
+    # no window or sort aggregate gathers a (user, movie) pair in one task
+    assert "Window" not in text and "SortAggregate" not in text and "Sort " not in text
+    assert "partial_max_by" in text and "Python" not in text
+
+
+def test_rating_text_is_parsed_once_per_row(spark, sf001):
+    text = plan(ratings.top_movies_by_mean_rating_table(spark, sf001))
+    assert text.count("regexp_extract(rating") == 1 and "RLIKE(rating" not in text
+
+
+def test_per_day_top_k_limits_each_map_task(spark, sf001):
+    text = formatted(logs.top_urls_per_day_table(spark, sf001))
+    # a partial limit per task runs before the exchange on the day
+    first_limit = text.index("WindowGroupLimit")
+    assert nodes(text, "WindowGroupLimit") == 2 and "Exchange" in text[first_limit:]
