@@ -72,6 +72,18 @@ def url_counts_by_status(df: DataFrame, line: str = "line") -> DataFrame:
     return _target_counts(urls, ["status", "url"]).select("url", "status", "access_count")
 
 
+def error_share_per_server(df: DataFrame, line: str = "line") -> DataFrame:
+    """``server, requests, errors, error_share``: per server the lines with an
+    HTTP status, those with a client or server error (status 400 and up),
+    and their share.  Lines without a status are not counted."""
+    status = df.select("server", request_status(line).alias("status"))
+    counts = status.groupBy("server").agg(
+        F.count("status").alias("requests"), F.count_if(F.col("status") >= 400).alias("errors")
+    )
+    share = F.when(F.col("requests") > 0, F.col("errors") / F.col("requests"))
+    return counts.select("server", "requests", F.col("errors").cast("bigint"), share.alias("error_share"))
+
+
 def top_urls(
     df: DataFrame, line: str = "line", k: int = TOP_K, fold_case: bool = False, keep_unparsed: bool = False
 ) -> DataFrame:
@@ -178,6 +190,11 @@ def url_counts_table(spark: SparkSession, base: str) -> DataFrame:
     return url_counts(table(spark, base, "access_log"))
 
 
+def error_share_per_server_table(spark: SparkSession, base: str) -> DataFrame:
+    """Share of error responses of every server of the access_log table."""
+    return error_share_per_server(table(spark, base, "access_log"))
+
+
 def url_counts_by_status_table(spark: SparkSession, base: str) -> DataFrame:
     """Request count of every URL and HTTP status of the access_log table."""
     return url_counts_by_status(table(spark, base, "access_log"))
@@ -281,6 +298,13 @@ WHERE url IS NOT NULL
 GROUP BY url, status
 """
 
+ERROR_SHARE_PER_SERVER_SQL = f"""
+SELECT server, count(status)::BIGINT AS requests, count(*) FILTER (WHERE status >= 400)::BIGINT AS errors,
+       CASE WHEN count(status) > 0 THEN count(*) FILTER (WHERE status >= 400) / count(status) END AS error_share
+FROM (SELECT server, {_STATUS_SQL} AS status FROM access_log)
+GROUP BY server
+"""
+
 TOP_URLS_SQL = URL_COUNTS_SQL + "ORDER BY access_count DESC, url ASC LIMIT 20"
 
 TOP_URLS_CASE_FOLDED_SQL = f"""

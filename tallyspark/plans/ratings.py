@@ -89,6 +89,29 @@ def genre_rating_ranges(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return labelled(means).select("genre", "rating_label", "average", F.col("n").cast("bigint"))
 
 
+def release_year(c: str):
+    """Release year of a catalogue title: the four digits in parentheses at
+    its end, trailing blanks allowed; NULL when the title has none."""
+    return F.regexp_extract(F.col(c), r"\(([0-9]{4})\)\s*$", 1).try_cast("int")
+
+
+def mean_rating_by_release_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``release_year, average, n``: mean rating of the catalogued movies of
+    each release year, over all their usable ratings; titles without a year
+    form a NULL year.
+
+    As in ``genre_rating_ranges`` the ratings are first reduced to one
+    ``(sum, count)`` per movie, so the join with the catalogue works on one
+    row per movie however many ratings it has.
+    """
+    per_movie = _ratings(ratings, "movie_id").groupBy("movie_id").agg(F.sum("r").alias("s"), F.count("r").alias("c"))
+    years = movies.select("movie_id", release_year("title").alias("release_year"))
+    agg = per_movie.join(years, "movie_id").groupBy("release_year").agg(F.sum("s").alias("s"), F.sum("c").alias("n"))
+    return agg.select(
+        "release_year", F.when(F.col("n") > 0, F.col("s") / F.col("n")).alias("average"), F.col("n").cast("bigint")
+    )
+
+
 def most_rated_movies(ratings: DataFrame, movies: DataFrame, k: int = TOP_K) -> DataFrame:
     """``movie_id, title, n``: the k movies with the most usable ratings.
 
@@ -200,6 +223,11 @@ def genre_rating_ranges_table(spark: SparkSession, base: str) -> DataFrame:
     return genre_rating_ranges(table(spark, base, "ratings"), table(spark, base, "movies"))
 
 
+def mean_rating_by_release_year_table(spark: SparkSession, base: str) -> DataFrame:
+    """Mean rating of the catalogue's movies per release year."""
+    return mean_rating_by_release_year(table(spark, base, "ratings"), table(spark, base, "movies"))
+
+
 def most_rated_movies_table(spark: SparkSession, base: str) -> DataFrame:
     """The 20 movies with the most usable ratings, with titles."""
     return most_rated_movies(table(spark, base, "ratings"), table(spark, base, "movies"))
@@ -283,6 +311,13 @@ SELECT genre, {_LABEL.format(a='average')} AS rating_label, average, n FROM (
   GROUP BY g.genre)
 """
 
+MEAN_RATING_BY_RELEASE_YEAR_SQL = f"""
+SELECT TRY_CAST(nullif(regexp_extract(m.title, '\\(([0-9]{{4}})\\)\\s*$', 1), '') AS INTEGER) AS release_year,
+       avg(r.v) AS average, count(r.v)::BIGINT AS n
+FROM (SELECT movie_id, {_R} AS v FROM ratings) AS r JOIN movies AS m USING (movie_id)
+GROUP BY 1
+"""
+
 MOST_RATED_MOVIES_SQL = f"""
 SELECT c.movie_id, m.title, c.n FROM (
   SELECT movie_id, count(*)::BIGINT AS n FROM ratings WHERE {_R} IS NOT NULL GROUP BY movie_id

@@ -83,3 +83,12 @@ def test_url_counts_by_status(spark, log):
     df = spark.createDataFrame([(x,) for x in odd], "line string")
     got = sorted((r.url, str(r.status), r.access_count) for r in L.url_counts_by_status(df).collect())
     assert got == [("/c", "503", 2), ("/c", "None", 2)]
+
+
+def test_error_share_per_server(spark):
+    # Invented lines: errors, a success, a line without a status, no request.
+    rows = [("a", 'h "GET /x HTTP/1.1" 404 1'), ("a", 'h "GET /x HTTP/1.1" 200 1'), ("a", 'h "GET /y HTTP/1.1" 503 1'),
+            ("a", 'h "GET /y HTTP/1.1" -'), ("b", "junk"), ("c", 'h "GET / HTTP/1.1" 301 0')]
+    df = spark.createDataFrame(rows, "server string, line string")
+    got = sorted(tuple(r) for r in L.error_share_per_server(df).collect())
+    assert got == [("a", 3, 2, pytest.approx(2 / 3)), ("b", 0, 0, None), ("c", 1, 0, 0.0)]

@@ -188,3 +188,15 @@ def test_top_movies_by_mean_rating(spark):
     assert got == [(1, "M1 (2000)", 5.0, 2), (2, "M2 (2000)", 5.0, 2), (3, "M3 (2000)", 4.5, 3)]
     low = [tuple(r) for r in R.top_movies_by_mean_rating(ratings, movies, k=5, min_ratings=2).collect()]
     assert low[-1] == (5, None, 1.5, 2) and len(low) == 4
+
+
+def test_mean_rating_by_release_year(spark):
+    movies = spark.createDataFrame(
+        [(1, "Uno (1995)", "Drama"), (2, "Dos, The (1995) ", "Comedy"), (3, "Tres (a.k.a. 3) (2001)", "War"),
+         (4, "Cuatro", "Drama"), (5, "Cinco (19955)", "Drama")],
+        "movie_id long, title string, genres string")
+    rows = [(1, "4.0"), (1, "2"), (2, " 3 "), (3, "5.0"), (3, "n/a"), (4, "1.5"), (5, "2.5"), (9, "5.0")]
+    ratings = spark.createDataFrame([(i, m, v, i) for i, (m, v) in enumerate(rows)],
+                                    "user_id long, movie_id long, rating string, ts long")
+    got = sorted((str(r.release_year), r.average, r.n) for r in R.mean_rating_by_release_year(ratings, movies).collect())
+    assert got == [("1995", 3.0, 3), ("2001", 5.0, 1), ("None", 2.0, 2)]
