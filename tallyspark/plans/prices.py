@@ -118,9 +118,10 @@ def clean_quotes(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def read_quote_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Reads a folder of ``TICKER.csv`` files with a header, all fields as
-    text, the ticker taken from the file name."""
-    raw = read_csv(spark, folder, text_schema(QUOTE_FIELDS), sep=",")
+    """Reads a folder tree of ``TICKER.csv`` files with a header, all fields
+    as text, the ticker taken from the file name.  A stock may have several
+    files in different subfolders, so large histories can be split."""
+    raw = read_csv(spark, folder, text_schema(QUOTE_FIELDS), sep=",", recursive=True)
     ticker = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1)
     return raw.select(ticker.alias("ticker"), *QUOTE_FIELDS)
 

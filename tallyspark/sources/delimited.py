@@ -21,15 +21,18 @@ def read_csv(
     schema: StructType | str,
     sep: str = ",",
     header: bool = True,
+    recursive: bool = False,
 ) -> DataFrame:
     """Quote-aware delimited files with an explicit schema (no inference).
 
     Doubled quotes inside a quoted field stand for one quote, blanks are kept
     as written and an empty field reads as NULL.  The header line of every
-    file is skipped.
+    file is skipped.  With ``recursive`` the files of every folder below
+    ``path`` are read, whatever the folders are named.
     """
+    reader = spark.read.option("recursiveFileLookup", "true") if recursive else spark.read
     return (
-        spark.read.schema(schema)
+        reader.schema(schema)
         .option("header", str(header).lower())
         .option("sep", sep)
         .option("quote", '"')
