@@ -57,3 +57,21 @@ def test_case_of_the_input_does_not_change_grep(spark, sf001):
     a = {r.line_id for r in words.grep_pattern(lines, "qu[ei]").collect()}
     b = {r.line_id for r in words.grep_pattern(lines.withColumn("line", F.upper("line")), "QU[EI]").collect()}
     assert a == b
+
+
+@pytest.mark.parametrize("name,build", [
+    ("ratings", lambda R, L, W, df: R.rating_ranges_latest_only(df)),
+    ("access_log", lambda R, L, W, df: L.url_counts_by_status(df)),
+    ("access_log", lambda R, L, W, df: L.top_urls_per_day(df)),
+    ("text_lines", lambda R, L, W, df: W.top_words_per_path(df)),
+])
+def test_more_results_do_not_depend_on_partitioning(spark, sf001, name, build):
+    from tallyspark.plans import logs, ratings
+
+    df = table(spark, sf001, name)
+
+    def rows(x):
+        out = build(ratings, logs, words, x).collect()
+        return sorted(repr(tuple(round(v, 9) if isinstance(v, float) else v for v in r)) for r in out)
+
+    assert rows(df.coalesce(1)) == rows(df.repartition(11))
