@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.logs import log_day, request_status, request_url
+from tallyspark.functions.logs import log_day, log_hour_start, request_status, request_url
 from tallyspark.functions.text import matches_word
 from tallyspark.operators.aggregate import count_by
 from tallyspark.operators.approx import approx_distinct, heavy_hitters
@@ -128,6 +128,13 @@ def top_urls_per_day(df: DataFrame, k: int = TOP_K) -> DataFrame:
     return top_k_per_group(counts, "day", "url", "access_count", k)
 
 
+def hourly_url_counts(df: DataFrame) -> DataFrame:
+    """``hour_start, url, access_count`` per UTC hour of the request time: the
+    batch form of the hourly stream, for backfills and for checking it."""
+    urls = df.select(log_hour_start("line").alias("hour_start"), request_url("line").alias("url"))
+    return _target_counts(urls, ["hour_start", "url"])
+
+
 def top_urls_per_server(df: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top k URLs of each server."""
     urls = df.select("server", request_url("line").alias("url"))
@@ -215,6 +222,11 @@ def top_urls_per_day_table(spark: SparkSession, base: str) -> DataFrame:
     return top_urls_per_day(table(spark, base, "access_log"))
 
 
+def hourly_url_counts_table(spark: SparkSession, base: str) -> DataFrame:
+    """Request count of every URL and UTC hour of the access_log table."""
+    return hourly_url_counts(table(spark, base, "access_log"))
+
+
 def top_urls_per_server_table(spark: SparkSession, base: str) -> DataFrame:
     """Top 20 URLs of each server of the access_log table."""
     return top_urls_per_server(table(spark, base, "access_log"))
@@ -347,6 +359,14 @@ SELECT day, url, access_count FROM (
 WHERE rn <= 20
 """
 
+HOURLY_URL_COUNTS_SQL = f"""
+SELECT hour_start, url, count(*)::BIGINT AS access_count FROM (
+  SELECT date_trunc('hour', timezone('UTC', strptime(regexp_extract(line, '\\[([^\\]]*)\\]', 1), '%d/%b/%Y:%H:%M:%S %z'))) AS hour_start,
+         {_URL_SQL} AS url
+  FROM access_log)
+WHERE url IS NOT NULL GROUP BY 1, 2
+"""
+
 TOP_URLS_PER_SERVER_SQL = f"""
 SELECT server, url, access_count FROM (
   SELECT server, url, access_count,
