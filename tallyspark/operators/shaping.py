@@ -7,16 +7,20 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyspark.functions.text import tokenize, tokenize_then_fold
+from tallyspark.functions.text import tokenize
 
 
 def explode_tokens(
     df: DataFrame, text: str, word: str = "word", fold: bool = True, keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per word occurrence of column ``text`` (split, then
-    lower-cased when ``fold``); ``keep`` names columns carried along."""
-    words = tokenize_then_fold(text) if fold else tokenize(text)
-    return df.select(*keep, F.explode(words).alias(word))
+    lower-cased when ``fold``); ``keep`` names columns carried along.
+
+    Each word is lower-cased after the explode, in a plain projection that
+    stays in generated code, rather than by a lambda over the word array.
+    """
+    exploded = df.select(*keep, F.explode(tokenize(text)).alias("_word"))
+    return exploded.select(*keep, (F.lower("_word") if fold else F.col("_word")).alias(word))
 
 
 def drop_header_rows(df: DataFrame, first: str, name: str) -> DataFrame:
