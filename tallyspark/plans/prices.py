@@ -57,6 +57,31 @@ def yearly_mean_close_by_trade_date(df: DataFrame) -> DataFrame:
     return rows.groupBy("ticker", "year").agg(*partial_mean_columns(F.col("close")))
 
 
+def yearly_close_change(df: DataFrame) -> DataFrame:
+    """``ticker, year, first_date, first_close, last_date, last_close,
+    change``: per stock and calendar year of the parsed quote date, the close
+    of its first and last trading day and the relative change between them.
+
+    Only rows with a parsed date and a usable close count.  Quotes restated
+    for one day are first averaged into that day's close, so the first and
+    last day are unique and ``min_by``/``max_by`` pick them exactly; both
+    aggregates are partial hash aggregates, so a stock with a long history
+    is never gathered in one task.
+    """
+    rows = quotes(df).select("ticker", trade_date("date").alias("d"), to_number("close").alias("c"))
+    daily = rows.filter(F.col("d").isNotNull() & F.col("c").isNotNull()).groupBy("ticker", "d").agg(F.avg("c").alias("c"))
+    daily = daily.withColumn("year", F.year("d")).withColumn("_day", F.unix_date("d"))
+    years = daily.groupBy("ticker", "year").agg(
+        F.min("_day").alias("_first"), F.min_by("c", "_day").alias("first_close"),
+        F.max("_day").alias("_last"), F.max_by("c", "_day").alias("last_close"),
+    )
+    change = F.when(F.col("first_close") != 0, F.col("last_close") / F.col("first_close") - 1)
+    return years.select(
+        "ticker", "year", F.date_from_unix_date("_first").alias("first_date"), "first_close",
+        F.date_from_unix_date("_last").alias("last_date"), "last_close", change.alias("change"),
+    )
+
+
 def yearly_mean_close(df: DataFrame) -> DataFrame:
     """``ticker, year, average, n`` with year the first four characters of the
     date; a group without a usable close keeps a NULL mean and n = 0."""
@@ -139,6 +164,11 @@ def yearly_mean_close_by_trade_date_table(spark: SparkSession, base: str) -> Dat
     return yearly_mean_close_by_trade_date(table(spark, base, "price_quotes"))
 
 
+def yearly_close_change_table(spark: SparkSession, base: str) -> DataFrame:
+    """First and last close of every stock and calendar year, and the change."""
+    return yearly_close_change(table(spark, base, "price_quotes"))
+
+
 def monthly_close_partials_table(spark: SparkSession, base: str) -> DataFrame:
     """Monthly partial means of price_quotes."""
     return monthly_close_partials(table(spark, base, "price_quotes"))
@@ -210,6 +240,23 @@ FROM (SELECT ticker, {_CLOSE} AS c,
 GROUP BY 1, 2
 """
 
+YEARLY_CLOSE_CHANGE_SQL = f"""
+WITH rows AS (
+  SELECT ticker, {_CLOSE} AS c,
+         coalesce(CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(date, '%Y-%m-%d') END,
+                  CASE WHEN regexp_full_match(date, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}') THEN try_strptime(date, '%Y/%m/%d') END,
+                  CASE WHEN regexp_full_match(date, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN try_strptime(date, '%m/%d/%Y') END)::DATE AS d
+  FROM price_quotes WHERE date <> 'Date'),
+daily AS (SELECT ticker, d, avg(c) AS c FROM rows WHERE d IS NOT NULL AND c IS NOT NULL GROUP BY 1, 2),
+years AS (
+  SELECT ticker, year(d) AS year, min(d) AS first_date, arg_min(c, d) AS first_close,
+         max(d) AS last_date, arg_max(c, d) AS last_close
+  FROM daily GROUP BY 1, 2)
+SELECT ticker, year, first_date, first_close, last_date, last_close,
+       CASE WHEN first_close <> 0 THEN last_close / first_close - 1 END AS change
+FROM years
+"""
+
 MONTHLY_CLOSE_PARTIALS_SQL = f"""
 SELECT ticker, substr(date, 1, 7) AS month, avg(c) AS average, count(c)::BIGINT AS n
 FROM (SELECT ticker, date, {_CLOSE} AS c FROM price_quotes WHERE date <> 'Date')

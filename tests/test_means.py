@@ -200,3 +200,15 @@ def test_mean_rating_by_release_year(spark):
                                     "user_id long, movie_id long, rating string, ts long")
     got = sorted((str(r.release_year), r.average, r.n) for r in R.mean_rating_by_release_year(ratings, movies).collect())
     assert got == [("1995", 3.0, 3), ("2001", 5.0, 1), ("None", 2.0, 2)]
+
+
+def test_yearly_close_change(spark):
+    rows = [("T", "2020-01-03", "12"), ("T", "2020-01-02", "10"), ("T", "2020-01-02", "14"), ("T", "12/31/2020", "18"),
+            ("T", "2020-06-01", "NaN"), ("T", "Date", "Close"), ("T", "2021-02-30", "5"), ("T", "2021/03/01", "8"),
+            ("Z", "2020-01-02", "0"), ("Z", "2020-05-05", "3"), ("Z", "2020-05-06", "")]
+    df = spark.createDataFrame(rows, "ticker string, date string, close string")
+    got = sorted((r.ticker, r.year, str(r.first_date), r.first_close, str(r.last_date), r.last_close, r.change)
+                 for r in P.yearly_close_change(df).collect())
+    assert got == [("T", 2020, "2020-01-02", 12.0, "2020-12-31", 18.0, 0.5),
+                   ("T", 2021, "2021-03-01", 8.0, "2021-03-01", 8.0, 0.0),
+                   ("Z", 2020, "2020-01-02", 0.0, "2020-05-05", 3.0, None)]
