@@ -97,6 +97,14 @@ def clean_landings(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def heaviest_landings(df: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``name, landing_id, recclass, mass_g, fall, year``: the k landings with
+    the largest usable mass, largest first; ties by name, then id."""
+    good, _ = clean_landings(df)
+    order = [F.col("mass_g").desc(), F.col("name").asc(), F.col("landing_id").asc_nulls_first()]
+    return good.select("name", "landing_id", "recclass", "mass_g", "fall", "year").orderBy(*order).limit(k)
+
+
 def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
     """Reads ``;``-separated landing files with a header, quote-aware, all
     fields text except the whole-number id."""
@@ -111,6 +119,11 @@ def class_mean_mass_table(spark: SparkSession, base: str) -> DataFrame:
     return class_mean_mass(table(spark, base, "meteorites"))
 
 
+def heaviest_landings_table(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 heaviest landings of the meteorites table."""
+    return heaviest_landings(table(spark, base, "meteorites"))
+
+
 def heaviest_classes_table(spark: SparkSession, base: str) -> DataFrame:
     """The 20 classes of the meteorites table with the largest mean mass."""
     return heaviest_classes(table(spark, base, "meteorites"))
@@ -194,3 +207,8 @@ SELECT name, landing_id, nullif(recclass, '') AS recclass, {_NUM.format(x='mass_
        {_YEAR} AS year, {_NUM.format(x='reclat')} AS reclat, {_NUM.format(x='reclong')} AS reclong
 FROM meteorites WHERE name <> 'name' AND {_NUM.format(x='mass_g')} IS NOT NULL
 """
+
+HEAVIEST_LANDINGS_SQL = f"""
+SELECT name, landing_id, recclass, mass_g, fall, year FROM ({CLEAN_METEORITES_SQL})
+ORDER BY mass_g DESC, name ASC, landing_id ASC NULLS FIRST LIMIT 20
+"""

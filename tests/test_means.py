@@ -212,3 +212,12 @@ def test_yearly_close_change(spark):
     assert got == [("T", 2020, "2020-01-02", 12.0, "2020-12-31", 18.0, 0.5),
                    ("T", 2021, "2021-03-01", 8.0, "2021-03-01", 8.0, 0.0),
                    ("Z", 2020, "2020-01-02", 0.0, "2020-05-05", 3.0, None)]
+
+
+def test_heaviest_landings(spark):
+    cols = "name string, landing_id long, name_type string, recclass string, mass_g string, fall string, year string, reclat string, reclong string"
+    rows = [("b", 2, "Valid", "L6", "100", "Fell", "1990", "", ""), ("a", 1, "Valid", "H5", " 100 ", "Found", "01/01/1991 12:00:00 AM", "", ""),
+            ("name", None, "nametype", "recclass", "1e9", "fall", "year", "", ""), ("c", 3, "Valid", "", "NaN", "Fell", "", "", ""),
+            ("d", None, "Relict", "Iron, IVA", "7,5", "Found", "2001", "", ""), ("e", 5, "Valid", "L5", "50.5", "Fell", "2001", "", "")]
+    got = [(r.name, r.mass_g, r.year) for r in M.heaviest_landings(spark.createDataFrame(rows, cols), k=2).collect()]
+    assert got == [("a", 100.0, 1991), ("b", 100.0, 1990)]
