@@ -92,3 +92,15 @@ def test_compacted_table_reads_the_same(spark, sf001, tmp_dir):
     assert got == sorted(map(tuple, words.word_count(lines).collect()))
     assert result.compact(spark) == 4
     assert sorted(map(tuple, result.read(spark).collect())) == got
+
+
+def test_error_share_stream_resumes_and_matches_batch(spark, sf001, tmp_dir):
+    log = table(spark, sf001, "access_log")
+    files = _parts(log, "received_at", f"{tmp_dir}/staged", 4)
+    source, out = f"{tmp_dir}/source", f"{tmp_dir}/out"
+    for upto in (1, 4):  # two runs, the second resuming the first
+        _feed(files, source, upto)
+        query, result = jobs.run_error_share(spark, source, log.schema, f"{out}/table", f"{out}/cp", files_per_batch=1)
+        run_to_end(query)
+    got = sorted(map(tuple, result.read(spark).collect()))
+    assert got == sorted(map(tuple, logs.error_share_per_server(log).collect()))
