@@ -27,6 +27,7 @@ JOBS = {
     "top-urls": (logs.run_top_urls, ["input", "output"]),
     "top-urls-ascending": (logs.run_top_urls_ascending, ["input", "output"]),
     "url-counts": (logs.run_url_counts, ["input", "output"]),
+    "error-share": (logs.run_error_share, ["input", "output"]),
     "top-url-records": (logs.run_top_url_records, ["input", "output"]),
     "yearly-mean-close": (prices.run_yearly_mean_close, ["input", "output"]),
     "monthly-close-partials": (prices.run_monthly_close_partials, ["input", "output"]),

@@ -19,7 +19,7 @@ from tallyspark.plans.tables import table
 from tallyspark.sources.delimited import write_csv
 from tallyspark.sources.partials import write_partials
 from tallyspark.sources.records import record_lines
-from tallyspark.sources.text import read_lines, write_lines
+from tallyspark.sources.text import read_lines, read_lines_with_folder, write_lines
 
 TOP_K = 20
 # Search pattern used by the table query over log lines.
@@ -280,6 +280,13 @@ def run_top_url_records(spark: SparkSession, input_path: str, output_path: str,
     write_lines(top_url_records(lines, k=k).coalesce(1), output_path, mode="overwrite")
 
 
+def run_error_share(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Reads raw log files kept in one folder per server and writes each
+    server's error share as CSV with a header, replacing earlier output."""
+    lines = read_lines_with_folder(spark, input_path, "server")
+    write_csv(error_share_per_server(lines), output_path, mode="overwrite")
+
+
 def run_quarantine(spark: SparkSession, access_log: DataFrame, good_path: str, quarantine_path: str) -> None:
     """Splits a log table into rows with a request URL and quarantined rows
     without one, each written to its own Parquet output."""

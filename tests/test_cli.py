@@ -71,3 +71,14 @@ def test_grep_job_keeps_the_scan_parallel(spark, tmp_dir):
     plan = capped._jdf.queryExecution().executedPlan().toString()
     assert "RoundRobinPartitioning(4)" in plan
     assert lines.rdd.getNumPartitions() > 4
+
+
+def test_error_share_job_reads_server_folders(spark, tmp_dir):
+    # invented log lines for the test
+    _write(f"{tmp_dir}/in/web1/a.log", ['h "GET /a HTTP/1.1" 200 5', 'h "GET /b HTTP/1.1" 404 5'])
+    _write(f"{tmp_dir}/in/web2/b.log", ['h "GET /a HTTP/1.1" 500 5', "junk"])
+    cli.main(["error-share", f"{tmp_dir}/in", f"{tmp_dir}/out"])
+    rows = _read_dir(f"{tmp_dir}/out", ".csv")
+    header = "server,requests,errors,error_share"
+    assert rows[0] == header
+    assert sorted(r for r in rows if r != header) == ["web1,2,1,0.5", "web2,1,1,1.0"]
