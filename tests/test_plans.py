@@ -73,3 +73,23 @@ def test_per_day_top_k_limits_each_map_task(spark, sf001):
     # a partial limit per task runs before the exchange on the day
     first_limit = text.index("WindowGroupLimit")
     assert nodes(text, "WindowGroupLimit") == 2 and "Exchange" in text[first_limit:]
+
+
+def test_yearly_close_change_uses_hash_aggregates(spark, sf001):
+    text = formatted(prices.yearly_close_change_table(spark, sf001))
+    assert "SortAggregate" not in text and "Window" not in text
+    assert "partial_min_by" in text and "partial_max_by" in text
+
+
+def test_count_tables_are_read_with_hash_aggregates(spark, tmp_dir):
+    from tallyspark.streaming.runner import ResultTable
+
+    result = ResultTable(f"{tmp_dir}/table", ("url",))
+    changes = spark.createDataFrame([("/a", 1), ("/b", 2)], "url string, access_count long")
+    result.write_batch(changes, 0)
+    later = changes.filter(changes.url == "/a")
+    result.write_batch(later.select("url", (later.access_count + 5).alias("access_count")), 1)
+    rows = result.read(spark)
+    text = formatted(rows)
+    assert "SortAggregate" not in text and "partial_max_by" in text
+    assert sorted(map(tuple, rows.collect())) == [("/a", 6), ("/b", 2)]
