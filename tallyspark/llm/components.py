@@ -1,0 +1,36 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyspark.llm.tables import stored
+
+
+def components(links: DataFrame) -> DataFrame:
+    """``(id, component)``: the smallest id that each linked id reaches.
+
+    ``links`` holds pairs of ids ``a`` and ``b`` in any order.  Alternating
+    star steps hang every id below the smallest one known to its neighbours;
+    the number of rounds grows with the logarithm of the longest path.  The
+    neighbours of an id are never gathered: a partial aggregate finds the
+    smallest, and a join that Spark can split hands it out.  Ids without a
+    link to another id do not appear.
+    """
+    edges = stored(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    seen = None
+    while True:
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == seen or not state[0]:
+            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
+                edges.select("b", "b")).distinct()
+        seen = state
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        # larger neighbours move below the smallest neighbour
+        edges = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        # then smaller neighbours do
+        least = edges.groupBy("a").agg(F.min("b").alias("m"))
+        edges = stored(edges.join(least, "a").filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(
+            least.select("a", "m")).distinct(), "links")
