@@ -24,7 +24,7 @@ from tallyspark.llm.tables import stored
 from tallyspark.plans.tables import table
 
 LEAST = 200  # bytes of a repeated string
-GRAM = 16  # bytes of an anchor
+GRAM = 64  # bytes of an anchor; long enough to be rare outside repeated passages
 CHUNK = 2 << 20  # bytes handled at once, or one text if it is longer
 EMPTY = hashlib.sha256(b"").hexdigest()
 
@@ -51,8 +51,9 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     those bytes and of the anchor's place among them."""
     starts = np.r_[0, ends[:-1]]
     n = len(data)
-    words = np.ndarray(n + 1, np.uint64, data.tobytes() + bytes(8), strides=(1,))
-    gram = mixed(words[:n - GRAM + 1] * BASE + mixed(words[8:n - GRAM + 9]))
+    undo = powers(BASE_INVERSE, n)
+    sums = np.r_[np.uint64(0), np.cumsum(BYTE[data] * powers(BASE, n - 1))]
+    gram = mixed((sums[GRAM:] - sums[:-GRAM]) * undo[:n - GRAM + 1])
     # rank by hash, then from left to right
     least = (gram & ~np.uint64((1 << 31) - 1)) | np.arange(len(gram), dtype=np.uint64)
     width, span = 1, LEAST - GRAM + 1
@@ -64,8 +65,7 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     at = np.unique((inside & np.uint64((1 << 31) - 1)).astype(np.int64))
     text = np.searchsorted(ends, at, side="right")
     lo, hi = np.maximum(at - (LEAST - GRAM), starts[text]), np.minimum(at + LEAST, ends[text])
-    sums = np.r_[np.uint64(0), np.cumsum(BYTE[data] * powers(BASE, n - 1))]
-    content = mixed((sums[hi] - sums[lo]) * powers(BASE_INVERSE, n)[lo] + (at - lo).astype(np.uint64) * BYTE[0])
+    content = mixed((sums[hi] - sums[lo]) * undo[lo] + (at - lo).astype(np.uint64) * BYTE[0])
     return text, lo - starts[text], at - starts[text], hi - starts[text], gram[at], content
 
 
@@ -84,7 +84,7 @@ def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         if texts:
             data = np.frombuffer(b"".join(t for _, t in texts), np.uint8)
             text, lo, at, hi, anchor, content = anchors(data, np.cumsum([len(t) for _, t in texts]))
-            yield pd.DataFrame({"doc": np.array([d for d, _ in texts])[text], "lo": lo, "hi": hi,
+            yield pd.DataFrame({"doc": np.array([d for d, _ in texts])[text], "lo": lo, "at": at, "hi": hi,
                                 "anchor": anchor.view(np.int64), "content": content.view(np.int64)})
 
 
@@ -92,7 +92,7 @@ def suffix_order(data: np.ndarray) -> np.ndarray:
     """Rotations of ``data`` in order of at least their first LEAST bytes, by
     doubling the length that is ordered."""
     n = len(data)
-    rank, length = np.zeros(n, np.int64), 4
+    rank, length = np.zeros(n, np.int64), 7
     for i in range(length):
         rank = rank << 8 | np.roll(data, -i)
     while True:
@@ -168,8 +168,10 @@ def repeated_strings(rows: pd.DataFrame) -> pd.DataFrame:
 
 def compare_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Repeated strings among rows that are sorted by ``anchor``.  Whole
-    anchors are put together up to CHUNK bytes; a larger anchor is compared in
-    pairs of blocks, so memory stays bounded whatever its size."""
+    anchors are put together up to CHUNK bytes.  A larger anchor is put in order
+    of what follows it and again of what comes before it, which brings the
+    longest matches together, and compared in blocks of that order; so memory
+    stays bounded and the work in proportion whatever its size."""
     def groups() -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
         for batch in batches:
@@ -186,13 +188,13 @@ def compare_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
             yield pd.concat(held)
 
     def compared(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        block = (rows["bytes"].str.len().cumsum() // CHUNK).to_numpy()
-        if block[-1] <= 1:
-            yield repeated_strings(rows)
-            return
-        for i in range(block[-1] + 1):
-            for j in range(i + 1, block[-1] + 1):
-                yield repeated_strings(rows[(block == i) | (block == j)])
+        parts = list(zip(rows["bytes"], rows["before"], strict=True))
+        for sides in ([b[at:] for b, at in parts], [b[:at][::-1] for b, at in parts]):
+            ordered = rows.iloc[sorted(range(len(rows)), key=sides.__getitem__)]
+            block = (ordered["bytes"].str.len().cumsum() // CHUNK).to_numpy()
+            cuts = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True])
+            for i, j in zip(cuts, cuts[1:]):
+                yield repeated_strings(ordered.iloc[max(0, i - 1):j])
 
     for rows in groups():
         sizes = rows.groupby("anchor", sort=False)["bytes"].agg(lambda b: b.str.len().sum())
@@ -208,25 +210,25 @@ def compare_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
 def repeated_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Spans ``(doc, lo, hi)`` of repeated strings in ``docs`` (``doc``,
     ``text``), and the documents that share an anchor with any text."""
-    found = stored(docs.mapInPandas(find_anchors, "doc long, lo long, hi long, anchor long, content long"), "anchors")
+    found = stored(docs.mapInPandas(find_anchors, "doc long, lo long, at long, hi long, anchor long, content long"), "anchors")
     shared = found.groupBy("anchor").count().filter("count > 1").select("anchor")
     found = stored(found.join(shared, "anchor"), "shared-anchors")
     contents = stored(found.groupBy("anchor", "content").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc", "lo", "hi")).alias("place")), "surroundings")
+        F.count("*").alias("n"), F.min(F.struct("doc", "lo", "at", "hi")).alias("place")), "surroundings")
     equal = found.join(contents.filter("n > 1").select("anchor", "content"), ["anchor", "content"]).select("doc", "lo", "hi")
     several = contents.groupBy("anchor").count().filter("count > 1").select("anchor")
     wanted = contents.join(several, "anchor").groupBy(F.col("place.doc").alias("doc")).agg(
-        F.collect_list(F.struct("anchor", "place.lo", "place.hi")).alias("wanted"))
+        F.collect_list(F.struct("anchor", "place.lo", "place.at", "place.hi")).alias("wanted"))
     concerned = found.select("doc").distinct().join(wanted, "doc", "left")
     texts = stored(docs.join(concerned, "doc"), "texts")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for piece, data in text_chunks(batches):
-            yield pd.DataFrame([(w["anchor"], doc, w["lo"], t[w["lo"]:w["hi"]]) for doc, t, wanted in
+            yield pd.DataFrame([(w["anchor"], doc, w["lo"], w["at"] - w["lo"], t[w["lo"]:w["hi"]]) for doc, t, wanted in
                                 zip(piece["doc"], data, piece["wanted"], strict=True) for w in wanted],
-                               columns=["anchor", "doc", "lo", "bytes"])
+                               columns=["anchor", "doc", "lo", "before", "bytes"])
 
-    pieces = texts.filter("wanted is not null").mapInPandas(cut, "anchor long, doc long, lo long, bytes binary")
+    pieces = texts.filter("wanted is not null").mapInPandas(cut, "anchor long, doc long, lo long, before long, bytes binary")
     partly = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
         compare_surroundings, "doc long, lo long, hi long")
     return equal.union(partly), texts.select("doc", "text")
