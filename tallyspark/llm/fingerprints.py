@@ -96,19 +96,20 @@ def fingerprint(ranks: np.ndarray) -> np.ndarray:
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """0 to 1: the mean over the filters of the shorter fingerprint of their
-    best match in the other one.  A match counts the common bits beyond those
-    expected by chance, as a share of the most there could be."""
+    """0 to 1: the mean over the filters of the shorter fingerprint, by their
+    number of bits, of the best match in the other one.  A match counts the common bits beyond those
+    expected by chance, as a share of the filter's own."""
     x, y = (v.view(np.uint64) for v in sorted((a, b), key=len))
     if not len(x):
         return float(len(x) == len(y))
-    in_y, best = np.bitwise_count(y).sum(1, dtype=np.float64), []
+    in_y, best, weights = np.bitwise_count(y).sum(1, dtype=np.float64), [], []
     for row in x:
         in_row = float(np.bitwise_count(row).sum())
         common = np.bitwise_count(row & y).sum(1, dtype=np.float64)
-        chance, most = in_row * in_y / BITS, np.minimum(in_row, in_y)
-        best.append(((common - chance) / np.maximum(most - chance, 1)).max())
-    return float(np.clip(best, 0, 1).mean())
+        chance = in_row * in_y / BITS
+        best.append(((common - chance) / np.maximum(in_row - chance, 1)).max())
+        weights.append(in_row)
+    return float(np.average(np.clip(best, 0, 1), weights=weights))
 
 
 def in_runs(docs: DataFrame) -> DataFrame:

@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import components
-from tallyspark.llm.tables import stored
+from tallyspark.llm.tables import stored, whole_groups
 from tallyspark.plans.tables import table
 
 SIMILAR = 0.9
 CODE = 256  # directions for each half; filters are all pairs of them
 CAP = 3.4  # standard deviations; about 20 filters keep a vector
 BLOCK = 1024  # vectors of a filter that are compared at once
+PAIR_BITS = 20  # a filter and two block numbers share one key
+PAIR_BITS_SET = (1 << PAIR_BITS) - 1
 
 
 def filters_of(vectors: np.ndarray) -> list[np.ndarray]:
@@ -66,56 +68,64 @@ def unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def links_within(a: pd.DataFrame, b: pd.DataFrame, at: int, same: bool) -> pd.DataFrame:
-    """Links between the vectors of two blocks of filter ``at``, summed up as
-    ``(id, n_links, root)``: how many vectors an id is linked with, and the
-    smallest id it reaches in these blocks.  A pair that already met in an
-    earlier filter is counted there."""
-    close = unit(a["vector"]) @ unit(b["vector"]).T >= SIMILAR
-    if same:
-        np.fill_diagonal(close, False)
-    linked = close.any(1), close.any(0)
-    a, b, close = a[linked[0]], b[linked[1]], close[np.ix_(*linked)]
-    ids = np.r_[a["id"].to_numpy(), b["id"].to_numpy()]
-    lists = [np.asarray(f)[np.asarray(f) < at] for f in (*a["filters"], *b["filters"])]
-    if not lists:
-        return pd.DataFrame({"id": ids, "n_links": ids, "root": ids})
+def links_between(close: np.ndarray, ids: np.ndarray, n: np.ndarray, filters: np.ndarray, at: int, split: int) -> np.ndarray:
+    """Rows ``(id, n_links, root)`` for the vectors of two blocks that are
+    ``close``: how many vectors an id is linked with, and the smallest id it
+    reaches here.  ``split`` parts the vectors into the blocks; both are the
+    same block if it is 0.  A pair that already met in a filter before ``at``
+    is counted there."""
+    a, b = (slice(split), slice(split, None)) if split else (slice(None), slice(None))
+    lists = [f[f < at] for f in filters]
     used, column = np.unique(np.concatenate(lists), return_inverse=True)
-    member = np.zeros((len(lists), len(used)), np.float32)
-    member[np.repeat(np.arange(len(lists)), list(map(len, lists))), column] = 1
-    fresh = close & (member[:len(a)] @ member[len(a):].T == 0)
-    counts = np.r_[fresh @ b["n"].to_numpy(), np.zeros(len(b), int) if same else fresh.T @ a["n"].to_numpy()]
-    root = ids.copy()
+    member = np.zeros((len(ids), len(used)), np.float32)
+    member[np.repeat(np.arange(len(ids)), list(map(len, lists))), column] = 1
+    fresh = close & (member[a] @ member[b].T == 0)
+    counts = np.r_[fresh @ n[b], fresh.T @ n[a]] if split else fresh @ n
+    root, most = ids.copy(), np.iinfo(np.int64).max
     while True:
-        left, right = root[:len(a)], root[len(a):]
-        most = np.iinfo(np.int64).max
-        new = np.r_[np.minimum(left, np.where(close, right, most).min(1)), np.minimum(right, np.where(close, left[:, None], most).min(0))]
+        new = root.copy()
+        new[a] = np.minimum(new[a], np.where(close, root[b], most).min(1))
+        new[b] = np.minimum(new[b], np.where(close, root[a][:, None], most).min(0))
         if (new == root).all():
-            return pd.DataFrame({"id": ids, "n_links": counts, "root": root})
+            return np.c_[ids, counts, root]
         root = new
 
 
+def compare_filters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links among rows that are sorted by ``pair``, the filter and the two
+    blocks of it that are compared."""
+    for piece in whole_groups(batches, "pair"):
+        out = [np.empty((0, 3), np.int64)]
+        for _, rows in piece.groupby(piece["vector"].str.len()):
+            vectors, pair, second = unit(rows["vector"]), rows["pair"].to_numpy(), rows["second"].to_numpy()
+            ids, n, filters = rows["id"].to_numpy(), rows["n"].to_numpy(), rows["filters"].to_numpy()
+            cuts = np.flatnonzero(np.r_[True, pair[1:] != pair[:-1], True])
+            for i, j in zip(cuts, cuts[1:]):
+                lo, hi = int(pair[i]) >> PAIR_BITS & PAIR_BITS_SET, int(pair[i]) & PAIR_BITS_SET
+                a = b = np.arange(i, j)
+                if lo != hi:
+                    a, b = a[~second[i:j]], a[second[i:j]]
+                close = vectors[a] @ vectors[b].T >= SIMILAR
+                if lo == hi:
+                    np.fill_diagonal(close, False)
+                if close.any():
+                    a, b, close = a[close.any(1)], b[close.any(0)], close[np.ix_(close.any(1), close.any(0))]
+                    both = a if lo == hi else np.r_[a, b]
+                    out.append(links_between(close, ids[both], n[both], filters[both], int(pair[i]) >> 2 * PAIR_BITS,
+                                             0 if lo == hi else len(a)))
+        yield pd.DataFrame(np.concatenate(out), columns=["id", "n_links", "root"])
+
+
 def compared(kept: DataFrame) -> DataFrame:
     """``(id, n_links, root)`` from all filters.  A filter with more than BLOCK
-    vectors is cut into blocks, and every pair of blocks is a task of its own."""
+    vectors is cut into blocks, and pairs of blocks are dealt out on their own."""
     dealt = kept.withColumn("filter", F.explode("filters"))
     sizes = dealt.groupBy("filter").count().filter("count > 1").select("filter", F.ceil(F.col("count") / BLOCK).alias("blocks"))
-    mine = F.pmod(F.xxhash64("id"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    placed = dealt.join(sizes, "filter").withColumn("block", mine).withColumn("other", other).select(
-        "id", "n", "vector", "filters", "filter", F.least("block", "other").alias("lo"), F.greatest("block", "other").alias("hi"),
-        (F.col("block") > F.col("other")).alias("second"))
-
-    def block_pair(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        at, lo, hi = key
-        same = lo == hi
-        a = rows if same else rows[~rows["second"]]
-        b = rows if same else rows[rows["second"]]
-        return pd.concat([links_within(x, y, at, same) for _, x in a.groupby(a["vector"].str.len())
-                          for _, y in b.groupby(b["vector"].str.len()) if len(x["vector"].iloc[0]) == len(y["vector"].iloc[0])]
-                         or [pd.DataFrame({"id": [], "n_links": [], "root": []})]).astype("int64")
-
-    return placed.groupBy("filter", "lo", "hi").applyInPandas(block_pair, "id long, n_links long, root long")
+    placed = dealt.join(sizes, "filter").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))).withColumn("other", other)
+    pair = F.shiftleft("filter", 2 * PAIR_BITS) + F.shiftleft(F.least("block", "other"), PAIR_BITS) + F.greatest("block", "other")
+    return placed.select("id", "n", "vector", "filters", pair.alias("pair"), (F.col("block") > F.col("other")).alias("second")).repartition(
+        "pair").sortWithinPartitions("pair").mapInPandas(compare_filters, "id long, n_links long, root long")
 
 
 def near_vectors(vectors: DataFrame, vec: str = "vec_id", embedding: str = "embedding") -> DataFrame:

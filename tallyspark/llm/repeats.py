@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.tables import stored
+from tallyspark.llm.tables import stored, whole_groups
 from tallyspark.plans.tables import table
 
 LEAST = 200  # bytes of a repeated string
@@ -172,21 +172,6 @@ def compare_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
     of what follows it and again of what comes before it, which brings the
     longest matches together, and compared in blocks of that order; so memory
     stays bounded and the work in proportion whatever its size."""
-    def groups() -> Iterator[pd.DataFrame]:
-        held: list[pd.DataFrame] = []
-        for batch in batches:
-            last = batch["anchor"].iloc[-1] if len(batch) else None
-            done = batch[batch["anchor"] != last]
-            if held and len(batch) and (len(done) or held[-1]["anchor"].iloc[-1] != last):
-                yield pd.concat([*held, done])
-                held = []
-            elif len(done):
-                yield done
-            if len(batch):
-                held.append(batch[batch["anchor"] == last])
-        if held:
-            yield pd.concat(held)
-
     def compared(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         parts = list(zip(rows["bytes"], rows["before"], strict=True))
         for sides in ([b[at:] for b, at in parts], [b[:at][::-1] for b, at in parts]):
@@ -196,7 +181,7 @@ def compare_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFra
             for i, j in zip(cuts, cuts[1:]):
                 yield repeated_strings(ordered.iloc[max(0, i - 1):j])
 
-    for rows in groups():
+    for rows in whole_groups(batches, "anchor"):
         sizes = rows.groupby("anchor", sort=False)["bytes"].agg(lambda b: b.str.len().sum())
         large = rows["anchor"].isin(sizes.index[sizes > CHUNK])
         for _, one in rows[large].groupby("anchor", sort=False):

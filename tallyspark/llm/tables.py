@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,3 +38,22 @@ def with_running_total(df: DataFrame, order: list[Column], value: str, out: str)
     return (ranged.join(F.broadcast(starts), "_range")
             .withColumn(out, F.col("_start") + F.coalesce(F.sum(value).over(within), F.lit(0)))
             .drop("_range", "_start"))
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``key``, dealt out so that no key is in two pieces."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        last = batch[key].iloc[-1]
+        if held and held[-1][key].iloc[-1] != batch[key].iloc[0]:
+            yield pd.concat(held, ignore_index=True)
+            held = []
+        done = batch[key] != last
+        if done.any():
+            yield pd.concat([*held, batch[done]], ignore_index=True)
+            held = []
+        held.append(batch[~done])
+    if held:
+        yield pd.concat(held, ignore_index=True)
