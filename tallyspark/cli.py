@@ -1,6 +1,6 @@
 """Command line for the file-to-file jobs.
 
-    spark-submit -m tallyspark.cli <job> [args...]
+    spark-submit submit.py <job> [args...]
     python -m tallyspark.cli word-count /data/texts /out/counts
 
 Every job reads its input location and writes its output location; the

@@ -41,8 +41,8 @@ def tokenize_then_fold(c: Column | str) -> Column:
     return F.transform(tokenize(c), lambda w: F.lower(w))
 
 
-def _single_word(term: str) -> Column:
-    return F.lit(term).rlike("^" + _WORD_RUN + "$")
+def _single_word(term: Column) -> Column:
+    return term.rlike("^" + _WORD_RUN + "$")
 
 
 def has_token(c: Column | str, word: str) -> Column:
@@ -58,7 +58,7 @@ def has_token(c: Column | str, word: str) -> Column:
     term = F.lower(F.lit(word))
     line = F.lower(_col(c))
     pattern = F.concat(F.lit(_NOT_AFTER_WORD + r"\Q"), term, F.lit(r"\E" + _NOT_BEFORE_WORD))
-    found = F.when(_single_word(word), line.contains(term) & F.regexp_like(line, pattern))
+    found = F.when(_single_word(term), line.contains(term) & F.regexp_like(line, pattern))
     return F.coalesce(found, F.lit(False)) & _col(c).isNotNull()
 
 

@@ -50,7 +50,8 @@ def merge_means_by_rounds(
     if bounds is None or bounds["lo"] is None:
         return merge_partial_means(df)
     lo, hi = bounds["lo"], bounds["hi"]
-    current = current.withColumn("shard", F.col("shard") - F.lit(lo))
+    # rows without a shard merge with the first one
+    current = current.withColumn("shard", F.coalesce("shard", F.lit(lo)) - F.lit(lo))
     span = hi - lo
     fields = (("shard", "bigint"),) + MEAN_FIELDS
     round_no = 0

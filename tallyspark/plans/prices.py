@@ -16,6 +16,7 @@ from tallyspark.operators.shaping import drop_header_rows
 from tallyspark.plans.tables import table
 from tallyspark.sources.delimited import read_csv, text_schema, write_csv
 from tallyspark.sources.partials import write_partials
+from tallyspark.sources.text import file_text
 
 # Field names of a per-stock quote file, in file order after the ticker.
 QUOTE_FIELDS = ("date", "open", "high", "low", "close", "adj_close", "volume")
@@ -147,7 +148,7 @@ def read_quote_files(spark: SparkSession, folder: str) -> DataFrame:
     as text, the ticker taken from the file name.  A stock may have several
     files in different subfolders, so large histories can be split."""
     raw = read_csv(spark, folder, text_schema(QUOTE_FIELDS), sep=",", recursive=True)
-    ticker = F.regexp_extract(F.col("_metadata.file_name"), r"^(.*)\.csv$", 1)
+    ticker = F.regexp_extract(file_text(F.col("_metadata.file_name")), r"^(.*)\.csv$", 1)
     return raw.select(ticker.alias("ticker"), *QUOTE_FIELDS)
 
 

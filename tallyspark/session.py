@@ -30,13 +30,15 @@ def work_dir(spark: SparkSession) -> str:
     folder (``spark.checkpoint.dir`` or ``SparkContext.setCheckpointDir``).
 
     Jobs that store intermediate rounds, models or checkpoints write below
-    it, each run in its own new subfolder.  When the session has none, a
-    ``checkpoints`` folder below the session's warehouse directory is set as
-    the checkpoint folder; on a cluster the warehouse is shared storage.
+    it, each run in its own new subfolder.  A local session without one gets a
+    ``checkpoints`` folder below its warehouse directory; on a cluster it must
+    be set, since only shared storage serves all executors.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         sc.setCheckpointDir(f"{warehouse.rstrip('/')}/checkpoints")
         folder = sc.getCheckpointDir()

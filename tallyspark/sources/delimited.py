@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyspark.sources.text import read_lines
+
 
 def text_schema(names: Sequence[str]) -> StructType:
     """A schema of nullable string fields."""
@@ -21,7 +23,7 @@ def read_csv(
     schema: StructType | str,
     sep: str = ",",
     header: bool = True,
-    recursive: bool = False,
+    recursive: bool = True,
 ) -> DataFrame:
     """Quote-aware delimited files with an explicit schema (no inference).
 
@@ -50,7 +52,7 @@ def read_delimited(
 ) -> DataFrame:
     """Lines split on every literal ``sep``, quotes ignored, as an array column
     ``fields`` next to the raw ``value``."""
-    lines = spark.read.option("lineSep", "\n").text(path)
+    lines = read_lines(spark, path)
     return lines.select("value", F.split(F.col("value"), re.escape(sep), -1).alias(fields))
 
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.sources.text import read_lines
+
 # Field names and types of the two partial formats, in file order.
 COUNT_FIELDS = (("key", "string"), ("n", "bigint"))
 MEAN_FIELDS = (("key", "string"), ("average", "double"), ("n", "bigint"))
@@ -24,17 +26,22 @@ def read_partials(
     """Reads tab-separated partials with the given ``(name, type)`` fields.
 
     Parsed from the raw line rather than with the CSV reader, so that an
-    empty text field stays '' while an empty number is NULL.
+    empty text field stays '' while an empty number is NULL.  Tabs beyond the
+    number of fields belong to the first text field.
     """
     parts = F.split(F.col("value"), "\t", -1)
+    tabs = F.greatest(F.size(parts) - len(fields), F.lit(0))
+    text = next((i for i, (_, dtype) in enumerate(fields) if dtype == "string"), len(fields))
     cols = []
     for i, (name, dtype) in enumerate(fields):
-        raw = F.get(parts, i)
-        if dtype == "string":
+        raw = F.get(parts, i + tabs if i > text else F.lit(i))
+        if i == text:
+            cols.append(F.when(tabs > 0, F.array_join(F.slice(parts, i + 1, tabs + 1), "\t")).otherwise(raw).alias(name))
+        elif dtype == "string":
             cols.append(raw.alias(name))
         else:
             cols.append(F.nullif(raw, F.lit("")).try_cast(dtype).alias(name))
-    return spark.read.option("lineSep", "\n").text(path).select(*cols)
+    return read_lines(spark, path).select(*cols)
 
 
 def partial_lines(df: DataFrame, columns: Sequence[str]) -> DataFrame:

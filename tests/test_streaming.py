@@ -53,11 +53,18 @@ def test_top_urls_stream_matches_batch(spark, sf001, tmp_dir):
 
 def test_hourly_counts_keep_late_lines(spark, sf001, tmp_dir):
     log = table(spark, sf001, "access_log")
+    # Made-up lines: one dated years ahead comes first, one much too late comes last.
+    odd = [(day, F.lit(f'1.1.1.1 - - [{date}:10:00:00 +0000] "GET /odd HTTP/1.1" 200 1')) for day, date in (
+        ("2000-01-01", "01/Jan/2036"), ("2100-01-01", "01/Mar/2026"))]
+    log = log.unionByName(log.limit(1).withColumns({"received_at": F.lit(odd[0][0]).cast("timestamp"), "line": odd[0][1]})).unionByName(
+        log.limit(1).withColumns({"received_at": F.lit(odd[1][0]).cast("timestamp"), "line": odd[1][1]}))
     files = _parts(log, "received_at", f"{tmp_dir}/staged", 6)
     source, out = f"{tmp_dir}/source", f"{tmp_dir}/out"
-    _feed(files, source, 6)
-    query, result = jobs.run_hourly_url_counts(spark, source, log.schema, f"{out}/table", f"{out}/cp", files_per_batch=1)
-    run_to_end(query)
+    for upto in (3, 6):
+        _feed(files, source, upto)
+        query, result = jobs.run_hourly_url_counts(spark, source, log.schema, f"{out}/table", f"{out}/cp", files_per_batch=1)
+        run_to_end(query)
+        result.compact(spark)
     from tallyspark.functions.logs import log_hour_start, request_url
     batch = (log.select(log_hour_start("line").alias("h"), request_url("line").alias("u")).filter("u is not null")
              .groupBy("h", "u").count())
