@@ -96,9 +96,9 @@ def fingerprint(ranks: np.ndarray) -> np.ndarray:
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """0 to 1: the mean over the filters of the shorter fingerprint, by their
-    number of bits, of the best match in the other one.  A match counts the common bits beyond those
-    expected by chance, as a share of the filter's own."""
+    """0 to 1: how well the filters of the shorter fingerprint are found in the
+    other one, weighted by their number of bits.  A filter's best match counts
+    the common bits beyond those expected by chance, as a share of its own."""
     x, y = (v.view(np.uint64) for v in sorted((a, b), key=len))
     if not len(x):
         return float(len(x) == len(y))
