@@ -26,6 +26,7 @@ SIMILAR = 0.8
 BANDS, ROWS = 8, 3  # two texts at 0.8 share a band with a probability of 0.997
 SMALL = 8  # candidates that are all compared with each other
 WORD_BINS = 1 << 18  # document frequencies are kept for so many hashed words
+ROUNDS = 3  # a large bucket is divided by further bands so many times at most
 CHUNK = 4 << 20  # characters handled at once
 
 _random = np.random.default_rng(20)
@@ -192,7 +193,7 @@ def near_copies(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> Dat
     Equal texts are one group whatever their length; NULL counts as empty, so
     empty texts are copies of each other.  Only one text of each kind is
     compared.  In a bucket of more than SMALL texts, those that match neither
-    end are dealt again among themselves until all had their turn.
+    end are dealt again into buckets that agree in one more band.
     """
     spark = docs.sparkSession
     whole = docs.select(F.col(doc).cast("long").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -201,26 +202,29 @@ def near_copies(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> Dat
     first = signatures.groupBy("content").agg(F.min("doc").alias("first"))
     copies = stored(signatures.select("doc", "content").join(first, "content").select("doc", "first"), "copies")
     own = signatures.join(copies.filter("doc = first").select("doc").distinct(), "doc")
-    members = own.select("doc", F.posexplode("keys").alias("band", "key")).select(F.xxhash64("band", "key").alias("bucket"), "doc").distinct()
-    shared = members.groupBy("bucket").count().filter("count > 1").select("bucket")
-    members = stored(members.join(shared, "bucket"), "buckets")
-    texts = stored(whole.join(members.select("doc").distinct(), "doc").dropDuplicates(["doc"]), "candidates")
+    bands = own.select("doc", F.posexplode("keys").alias("band", "key")).select(F.xxhash64("band", "key").alias("bucket"), "doc").distinct()
+    shared = bands.groupBy("bucket").count().filter("count > 1").select("bucket")
+    members = bands = stored(bands.join(shared, "bucket"), "buckets")
+    texts = stored(whole.join(bands.select("doc").distinct(), "doc").dropDuplicates(["doc"]), "candidates")
     links, tried = None, None
-    while True:
+    for _ in range(ROUNDS):
         dealt = stored(candidates(members), "pairs")
         if dealt.isEmpty():
             break
         pairs = dealt.select("a", "b").distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "new-pairs")
         alike = stored(verified(pairs, texts, rarity), "alike")
         links = alike if links is None else links.union(alike)
         tried = pairs if tried is None else tried.union(pairs)
-        # what matched an end of its large bucket, the ends themselves and small buckets are done
+        # small buckets are done, and so is what matched an end of a large one
         large = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc").alias("lo"), F.max("doc").alias("hi")).filter(F.col("n") > SMALL)
         met = dealt.join(links, ["a", "b"]).select("bucket", F.explode(F.array("a", "b")).alias("doc"))
-        members = stored(members.join(large, "bucket").filter("doc <> lo and doc <> hi").select("bucket", "doc")
-                         .join(met, ["bucket", "doc"], "left_anti"), "buckets")
+        rest = members.join(large, "bucket").filter("doc <> lo and doc <> hi").select("bucket", "doc").join(met, ["bucket", "doc"], "left_anti")
+        further = bands.withColumnRenamed("bucket", "other")
+        members = stored(rest.join(further, "doc").filter("bucket <> other").select(
+            F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other")).alias("bucket"), "doc").distinct(), "buckets")
     groups = copies.withColumn("group_id", F.col("first"))
     if links is not None:
         found = components(links).select(F.col("id").alias("first"), "component")
