@@ -7,7 +7,8 @@ different ones are put into one text, whose Burrows-Wheeler transform is
 searched breadth first: intervals of suffixes are extended backwards one byte
 a round, which yields the common prefixes of neighbouring suffixes by
 increasing length.  The search stops at LEAST; what is still undivided then
-repeats.
+repeats.  An anchor with more than MOST different surroundings is not gathered
+in one task: the hashes of all its strings of LEAST bytes are counted instead.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from tallyspark.llm.tables import stored, whole_groups
 from tallyspark.plans.tables import table
 
 LEAST = 200  # bytes of a repeated string
-GRAM = 64  # bytes of an anchor; long enough to be rare outside repeated passages
+GRAM = 128  # bytes of an anchor; longer than most lines, so common lines alone bring nothing together
+MOST = 4096  # different surroundings of an anchor that are searched together
 CHUNK = 2 << 20  # bytes handled at once, or one text if it is longer
 EMPTY = hashlib.sha256(b"").hexdigest()
 
@@ -45,7 +47,7 @@ def powers(base: np.uint64, n: int) -> np.ndarray:
 
 
 def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """``(text, lo, at, hi, anchor, content)`` of every anchor in texts that
+    """``(text, lo, hi, anchor, content)`` of every anchor in texts that
     are laid end to end and stop at ``ends``.  ``lo`` and ``hi`` bound all
     strings of LEAST bytes that can have this anchor; ``content`` is a hash of
     those bytes and of the anchor's place among them."""
@@ -66,7 +68,7 @@ def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     text = np.searchsorted(ends, at, side="right")
     lo, hi = np.maximum(at - (LEAST - GRAM), starts[text]), np.minimum(at + LEAST, ends[text])
     content = mixed((sums[hi] - sums[lo]) * undo[lo] + (at - lo).astype(np.uint64) * BYTE[0])
-    return text, lo - starts[text], at - starts[text], hi - starts[text], gram[at], content
+    return text, lo - starts[text], hi - starts[text], gram[at], content
 
 
 def text_chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, list[bytes]]]:
@@ -83,8 +85,8 @@ def find_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         texts = [(doc, t) for doc, t in zip(piece["doc"], texts) if len(t) >= LEAST]
         if texts:
             data = np.frombuffer(b"".join(t for _, t in texts), np.uint8)
-            text, lo, at, hi, anchor, content = anchors(data, np.cumsum([len(t) for _, t in texts]))
-            yield pd.DataFrame({"doc": np.array([d for d, _ in texts])[text], "lo": lo, "at": at, "hi": hi,
+            text, lo, hi, anchor, content = anchors(data, np.cumsum([len(t) for _, t in texts]))
+            yield pd.DataFrame({"doc": np.array([d for d, _ in texts])[text], "lo": lo, "hi": hi,
                                 "anchor": anchor.view(np.int64), "content": content.view(np.int64)})
 
 
@@ -106,6 +108,17 @@ def suffix_order(data: np.ndarray) -> np.ndarray:
         length *= 2
 
 
+def ranks_by_bit(symbols: np.ndarray, bits: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each bit from the highest, how many ones stand before every place
+    when the symbols are ordered by the bits above it, and the final order."""
+    ranks = []
+    for bit in reversed(range(bits)):
+        one = (symbols >> bit & 1).astype(bool)
+        ranks.append(np.r_[0, np.cumsum(one, dtype=np.int32)].astype(np.int32))
+        symbols = np.r_[symbols[~one], symbols[one]]
+    return ranks, symbols
+
+
 def undivided(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     """A number for each suffix in ``order``; neighbours have the same one if
     they share LEAST bytes.
@@ -113,23 +126,30 @@ def undivided(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     Round by round, the interval of all suffixes that start with a string is
     split by the byte before them into the intervals of the strings one byte
     longer.  The first interval to end at a place tells the common prefix
-    there, and only such intervals are extended further."""
+    there, and only such intervals are extended further, so all rounds
+    together extend at most one interval for each suffix."""
     n = len(data)
-    before = data[order - 1]
-    target = np.empty(n, np.int64)  # where the suffix one byte longer stands
-    target[np.argsort(before, kind="stable")] = np.arange(n)
-    first = data[order]
+    used, before = np.unique(data[order - 1], return_inverse=True)
+    ranks, final = ranks_by_bit(before.astype(np.uint8), max(1, int(len(used) - 1).bit_length()))
+    # from a symbol's place in the final order to that of the suffix it starts
+    counts = np.bincount(final, minlength=len(used))
+    new = np.flatnonzero(np.r_[True, final[1:] != final[:-1]])
+    shift = np.zeros(len(used), np.int32)
+    shift[final[new]] = (np.cumsum(counts) - counts)[final[new]] - new
     ended = np.zeros(n + 1, bool)
     ended[n] = True
-    lo, hi = np.array([0]), np.array([n])
+    lo, hi = np.array([0], np.int32), np.array([n], np.int32)
     for _ in range(LEAST):
-        sizes = hi - lo
-        owner = np.repeat(np.arange(len(lo)), sizes)
-        to = target[np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes - lo, sizes)]
-        by_place = np.argsort(to)
-        to, owner = to[by_place], owner[by_place]
-        new = np.flatnonzero(np.r_[True, (to[1:] != to[:-1] + 1) | (owner[1:] != owner[:-1]) | (first[to[1:]] != first[to[:-1]])])
-        lo, hi = to[new], to[np.r_[new[1:], len(to)] - 1] + 1
+        symbol = np.zeros(len(lo), np.int32)
+        for ones in ranks:
+            lo_one, hi_one = ones[lo], ones[hi]
+            lo_zero, hi_zero = lo - lo_one, hi - hi_one
+            zero, one = hi_zero > lo_zero, hi_one > lo_one
+            zeros = n - ones[-1]
+            lo = np.concatenate([lo_zero[zero], lo_one[one] + zeros])
+            hi = np.concatenate([hi_zero[zero], hi_one[one] + zeros])
+            symbol = np.concatenate([symbol[zero] * 2, symbol[one] * 2 + 1])
+        lo, hi = lo + shift[symbol], hi + shift[symbol]
         fresh = ~ended[hi]
         lo, hi = lo[fresh], hi[fresh]
         if not len(lo):
@@ -168,55 +188,70 @@ def repeated_strings(rows: pd.DataFrame) -> pd.DataFrame:
 
 def compare_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Repeated strings among rows that are sorted by ``anchor``.  Whole
-    anchors are put together up to CHUNK bytes.  A larger anchor is put in order
-    of what follows it and again of what comes before it, which brings the
-    longest matches together, and compared in blocks of that order; so memory
-    stays bounded and the work in proportion whatever its size."""
-    def compared(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        parts = list(zip(rows["bytes"], rows["before"], strict=True))
-        for sides in ([b[at:] for b, at in parts], [b[:at][::-1] for b, at in parts]):
-            ordered = rows.iloc[sorted(range(len(rows)), key=sides.__getitem__)]
-            block = (ordered["bytes"].str.len().cumsum() // CHUNK).to_numpy()
-            cuts = np.flatnonzero(np.r_[True, block[1:] != block[:-1], True])
-            for i, j in zip(cuts, cuts[1:]):
-                yield repeated_strings(ordered.iloc[max(0, i - 1):j])
-
+    anchors, none of more than MOST rows, are put together up to CHUNK bytes."""
     for rows in whole_groups(batches, "anchor"):
         sizes = rows.groupby("anchor", sort=False)["bytes"].agg(lambda b: b.str.len().sum())
-        large = rows["anchor"].isin(sizes.index[sizes > CHUNK])
-        for _, one in rows[large].groupby("anchor", sort=False):
-            yield from compared(one)
-        small = rows[~large]
-        together = (sizes[sizes <= CHUNK].cumsum() // CHUNK).reindex(small["anchor"]).to_numpy()
-        for _, some in small.groupby(together, sort=False):
+        together = (sizes.cumsum() // CHUNK).reindex(rows["anchor"]).to_numpy()
+        for _, some in rows.groupby(together, sort=False):
             yield repeated_strings(some)
 
 
+def string_hashes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``(anchor, doc, lo, string)``: every start of a string of LEAST bytes in
+    the rows, and a hash of the string."""
+    for rows in batches:
+        sizes = rows["bytes"].str.len().to_numpy()
+        if not len(rows):
+            continue
+        data = np.frombuffer(b"".join(rows["bytes"]), np.uint8)
+        sums = np.r_[np.uint64(0), np.cumsum(BYTE[data] * powers(BASE, len(data) - 1))]
+        starts = sizes - LEAST + 1
+        row = np.repeat(np.arange(len(rows)), starts)
+        within = np.arange(len(row)) - np.repeat(np.cumsum(starts) - starts, starts)
+        at = (np.cumsum(sizes) - sizes)[row] + within
+        string = mixed((sums[at + LEAST] - sums[at]) * powers(BASE_INVERSE, len(data))[at])
+        yield pd.DataFrame({"anchor": rows["anchor"].to_numpy()[row], "doc": rows["doc"].to_numpy()[row],
+                            "lo": rows["lo"].to_numpy()[row] + within, "string": string.view(np.int64)})
+
+
+def counted_strings(pieces: DataFrame) -> DataFrame:
+    """Repeated strings ``(doc, lo, hi)`` among ``pieces`` by counts of their
+    hashes, which are summed before the shuffle, so an anchor of any size is
+    spread over all tasks."""
+    strings = stored(pieces.mapInPandas(string_hashes, "anchor long, doc long, lo long, string long"), "strings")
+    place = F.xxhash64("doc", "lo")
+    again = strings.groupBy("anchor", "string").agg(F.min(place).alias("a"), F.max(place).alias("b")).filter("a <> b")
+    return strings.join(again.select("anchor", "string"), ["anchor", "string"]).select("doc", "lo", (F.col("lo") + LEAST).alias("hi"))
+
+
 def repeated_spans(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Spans ``(doc, lo, hi)`` of repeated strings in ``docs`` (``doc``,
     ``text``), and the documents that share an anchor with any text."""
-    found = stored(docs.mapInPandas(find_anchors, "doc long, lo long, at long, hi long, anchor long, content long"), "anchors")
+    found = stored(docs.mapInPandas(find_anchors, "doc long, lo long, hi long, anchor long, content long"), "anchors")
     shared = found.groupBy("anchor").count().filter("count > 1").select("anchor")
     found = stored(found.join(shared, "anchor"), "shared-anchors")
     contents = stored(found.groupBy("anchor", "content").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc", "lo", "at", "hi")).alias("place")), "surroundings")
+        F.count("*").alias("n"), F.min(F.struct("doc", "lo", "hi")).alias("place")), "surroundings")
     equal = found.join(contents.filter("n > 1").select("anchor", "content"), ["anchor", "content"]).select("doc", "lo", "hi")
-    several = contents.groupBy("anchor").count().filter("count > 1").select("anchor")
+    several = contents.groupBy("anchor").count().filter("count > 1").select("anchor", (F.col("count") > MOST).alias("many"))
     wanted = contents.join(several, "anchor").groupBy(F.col("place.doc").alias("doc")).agg(
-        F.collect_list(F.struct("anchor", "place.lo", "place.at", "place.hi")).alias("wanted"))
+        F.collect_list(F.struct("anchor", "many", "place.lo", "place.hi")).alias("wanted"))
     concerned = found.select("doc").distinct().join(wanted, "doc", "left")
     texts = stored(docs.join(concerned, "doc"), "texts")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for piece, data in text_chunks(batches):
-            yield pd.DataFrame([(w["anchor"], doc, w["lo"], w["at"] - w["lo"], t[w["lo"]:w["hi"]]) for doc, t, wanted in
+            yield pd.DataFrame([(w["anchor"], doc, w["lo"], t[w["lo"]:w["hi"]]) for doc, t, wanted in
                                 zip(piece["doc"], data, piece["wanted"], strict=True) for w in wanted],
-                               columns=["anchor", "doc", "lo", "before", "bytes"])
+                               columns=["anchor", "doc", "lo", "bytes"])
+
+    def pieces(many: bool) -> DataFrame:
+        chosen = texts.withColumn("wanted", F.filter("wanted", lambda w: w["many"] == many))
+        return chosen.filter(F.size("wanted") > 0).mapInPandas(cut, "anchor long, doc long, lo long, bytes binary")
 
-    pieces = texts.filter("wanted is not null").mapInPandas(cut, "anchor long, doc long, lo long, before long, bytes binary")
-    partly = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
+    partly = pieces(False).repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
         compare_surroundings, "doc long, lo long, hi long")
-    return equal.union(partly), texts.select("doc", "text")
+    return equal.union(partly).union(counted_strings(pieces(True))), texts.select("doc", "text")
 
 
 def without_repeats(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
