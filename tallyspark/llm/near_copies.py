@@ -26,7 +26,6 @@ SIMILAR = 0.8
 BANDS, ROWS = 8, 3  # two texts at 0.8 share a band with a probability of 0.997
 SMALL = 8  # candidates that are all compared with each other
 WORD_BINS = 1 << 18  # document frequencies are kept for so many hashed words
-ROUNDS = 3  # a large bucket is divided by further bands so many times at most
 CHUNK = 4 << 20  # characters handled at once
 
 _random = np.random.default_rng(20)
@@ -157,17 +156,23 @@ def signed(docs: DataFrame, rarity) -> DataFrame:
     return docs.mapInPandas(rows, "doc long, content binary, keys array<long>")
 
 
+def bucket_sizes(members: DataFrame) -> DataFrame:
+    """``(bucket, n, lo, hub)``: the size of every bucket, its smallest
+    document and its most central one."""
+    return members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc").alias("lo"), F.max_by("doc", "central").alias("hub"))
+
+
 def candidates(members: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` to compare among ``members`` (``bucket``, ``doc``).
-    Small buckets give all their pairs.  In a larger one every text meets the
-    first and the last, so a hot bucket grows the work in proportion."""
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc").alias("lo"), F.max("doc").alias("hi")).filter("n > 1")
-    known = members.join(sizes, "bucket")
+    """Pairs ``(a, b)`` to compare among ``members`` (``bucket``, ``doc``,
+    ``central``).  Small buckets give all their pairs.  In a larger one every
+    text meets the most central and the smallest one, so a hot bucket grows the
+    work in proportion."""
+    known = members.select("bucket", "doc").join(bucket_sizes(members).filter("n > 1"), "bucket")
     small = known.filter(F.col("n") <= SMALL)
     pairs = small.select("bucket", F.col("doc").alias("a")).join(small.select("bucket", F.col("doc").alias("b")), "bucket").filter("a < b")
-    ends = known.filter(F.col("n") > SMALL).select("bucket", F.col("doc").alias("b"), F.explode(F.array("lo", "hi")).alias("a"))
+    met = known.filter(F.col("n") > SMALL).select("bucket", F.col("doc").alias("b"), F.explode(F.array_distinct(F.array("lo", "hub"))).alias("a"))
     return pairs.select("bucket", "a", "b").union(
-        ends.filter("a <> b").select("bucket", F.least("a", "b"), F.greatest("a", "b")))
+        met.filter("a <> b").select("bucket", F.least("a", "b"), F.greatest("a", "b")))
 
 
 def verified(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
@@ -193,7 +198,8 @@ def near_copies(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> Dat
     Equal texts are one group whatever their length; NULL counts as empty, so
     empty texts are copies of each other.  Only one text of each kind is
     compared.  In a bucket of more than SMALL texts, those that match neither
-    end are dealt again into buckets that agree in one more band.
+    its most central text nor its smallest one are dealt again into buckets
+    that agree in one more, later band, until no such bucket is left.
     """
     spark = docs.sparkSession
     whole = docs.select(F.col(doc).cast("long").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -202,12 +208,14 @@ def near_copies(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> Dat
     first = signatures.groupBy("content").agg(F.min("doc").alias("first"))
     copies = stored(signatures.select("doc", "content").join(first, "content").select("doc", "first"), "copies")
     own = signatures.join(copies.filter("doc = first").select("doc").distinct(), "doc")
-    bands = own.select("doc", F.posexplode("keys").alias("band", "key")).select(F.xxhash64("band", "key").alias("bucket"), "doc").distinct()
-    shared = bands.groupBy("bucket").count().filter("count > 1").select("bucket")
-    members = bands = stored(bands.join(shared, "bucket"), "buckets")
+    bands = own.select("doc", F.posexplode("keys").alias("band", "key")).select(F.xxhash64("band", "key").alias("bucket"), "band", "doc").distinct()
+    shared = stored(bands.join(bands.groupBy("bucket").count().filter("count > 1"), "bucket"), "shared-bands")
+    # a text is central if many others share its bands; a hash decides between equals
+    central = shared.groupBy("doc").agg((F.sum("count") * (1 << 20) + F.pmod(F.xxhash64("doc"), F.lit(1 << 20))).alias("central"))
+    members = bands = stored(shared.drop("count").join(central, "doc"), "buckets")
     texts = stored(whole.join(bands.select("doc").distinct(), "doc").dropDuplicates(["doc"]), "candidates")
     links, tried = None, None
-    for _ in range(ROUNDS):
+    while True:
         dealt = stored(candidates(members), "pairs")
         if dealt.isEmpty():
             break
@@ -218,13 +226,14 @@ def near_copies(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> Dat
         alike = stored(verified(pairs, texts, rarity), "alike")
         links = alike if links is None else links.union(alike)
         tried = pairs if tried is None else tried.union(pairs)
-        # small buckets are done, and so is what matched an end of a large one
-        large = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc").alias("lo"), F.max("doc").alias("hi")).filter(F.col("n") > SMALL)
+        # small buckets are done, and so is what matched one of the two texts of a large one
+        large = bucket_sizes(members).filter(F.col("n") > SMALL)
         met = dealt.join(links, ["a", "b"]).select("bucket", F.explode(F.array("a", "b")).alias("doc"))
-        rest = members.join(large, "bucket").filter("doc <> lo and doc <> hi").select("bucket", "doc").join(met, ["bucket", "doc"], "left_anti")
-        further = bands.withColumnRenamed("bucket", "other")
-        members = stored(rest.join(further, "doc").filter("bucket <> other").select(
-            F.xxhash64(F.least("bucket", "other"), F.greatest("bucket", "other")).alias("bucket"), "doc").distinct(), "buckets")
+        rest = members.join(large, "bucket").filter("doc <> lo and doc <> hub").select("bucket", "band", "doc").join(
+            met, ["bucket", "doc"], "left_anti")
+        further = bands.select("doc", "central", F.col("band").alias("later"), F.col("bucket").alias("other"))
+        members = stored(rest.join(further, "doc").filter("later > band").select(
+            F.xxhash64("bucket", "other").alias("bucket"), F.col("later").alias("band"), "doc", "central"), "buckets")
     groups = copies.withColumn("group_id", F.col("first"))
     if links is not None:
         found = components(links).select(F.col("id").alias("first"), "component")

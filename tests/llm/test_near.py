@@ -57,6 +57,20 @@ def test_near_copies(spark):
     assert near_copies.near_copies(docs.limit(0)).count() == 0
 
 
+def test_copies_of_a_text_that_are_less_alike_among_themselves(spark):
+    """Invented words: each copy is over 0.8 like the first text, most pairs of copies are not."""
+    rng = random.Random(8)
+    base = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(300)]
+    rows = [(500, " ".join(base))]
+    for i in range(60):
+        copy = list(base)
+        for at in rng.sample(range(0, 300, 10), 5):
+            copy[at] = f"new{i}x{at}"
+        rows.append((i if i % 2 else 1000 + i, " ".join(copy)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.group_id for r in near_copies.near_copies(docs).collect()} == {1}
+
+
 def test_weighted_similarity_is_estimated_by_samples():
     a, b = ([w for w in t.split()] for _, t in texts()[:2])
     rarity = np.ones(near_copies.WORD_BINS, np.float32)
