@@ -157,20 +157,21 @@ def signed(docs: DataFrame, rarity) -> DataFrame:
 
 
 def bucket_sizes(members: DataFrame) -> DataFrame:
-    """``(bucket, n, lo, hub)``: the size of every bucket, its smallest
-    document and its most central one."""
-    return members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc").alias("lo"), F.max_by("doc", "central").alias("hub"))
+    """``(bucket, n, lo, hi, hub)``: the size of every bucket, its first and
+    last document and its most central one."""
+    return members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc").alias("lo"),
+                                         F.max("doc").alias("hi"), F.max_by("doc", "central").alias("hub"))
 
 
 def candidates(members: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` to compare among ``members`` (``bucket``, ``doc``,
     ``central``).  Small buckets give all their pairs.  In a larger one every
-    text meets the most central and the smallest one, so a hot bucket grows the
+    text meets the most central, the first and the last one, so a hot bucket grows the
     work in proportion."""
     known = members.select("bucket", "doc").join(bucket_sizes(members).filter("n > 1"), "bucket")
     small = known.filter(F.col("n") <= SMALL)
     pairs = small.select("bucket", F.col("doc").alias("a")).join(small.select("bucket", F.col("doc").alias("b")), "bucket").filter("a < b")
-    met = known.filter(F.col("n") > SMALL).select("bucket", F.col("doc").alias("b"), F.explode(F.array_distinct(F.array("lo", "hub"))).alias("a"))
+    met = known.filter(F.col("n") > SMALL).select("bucket", F.col("doc").alias("b"), F.explode(F.array_distinct(F.array("lo", "hi", "hub"))).alias("a"))
     return pairs.select("bucket", "a", "b").union(
         met.filter("a <> b").select("bucket", F.least("a", "b"), F.greatest("a", "b")))
 
@@ -198,7 +199,7 @@ def near_copies(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> Dat
     Equal texts are one group whatever their length; NULL counts as empty, so
     empty texts are copies of each other.  Only one text of each kind is
     compared.  In a bucket of more than SMALL texts, those that match neither
-    its most central text nor its smallest one are dealt again into buckets
+    its most central text nor its first or last one are dealt again into buckets
     that agree in one more, later band, until no such bucket is left.
     """
     spark = docs.sparkSession
@@ -226,10 +227,10 @@ def near_copies(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> Dat
         alike = stored(verified(pairs, texts, rarity), "alike")
         links = alike if links is None else links.union(alike)
         tried = pairs if tried is None else tried.union(pairs)
-        # small buckets are done, and so is what matched one of the two texts of a large one
+        # small buckets are done, and so is what matched one of the three texts of a large one
         large = bucket_sizes(members).filter(F.col("n") > SMALL)
         met = dealt.join(links, ["a", "b"]).select("bucket", F.explode(F.array("a", "b")).alias("doc"))
-        rest = members.join(large, "bucket").filter("doc <> lo and doc <> hub").select("bucket", "band", "doc").join(
+        rest = members.join(large, "bucket").filter("doc not in (lo, hi, hub)").select("bucket", "band", "doc").join(
             met, ["bucket", "doc"], "left_anti")
         further = bands.select("doc", "central", F.col("band").alias("later"), F.col("bucket").alias("other"))
         members = stored(rest.join(further, "doc").filter("later > band").select(
