@@ -2,13 +2,15 @@
 
 A filter is a direction that keeps the vectors pointing its way.  Directions
 are pairs from two small random codes, one for each half of a rotated vector,
-so a vector finds all filters that keep it without trying each one.  Vectors
+so a vector finds all filters that keep it without trying each one.  Several
+rotations with codes of their own make the filters more independent.  Vectors
 that meet in a filter are compared exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -20,32 +22,47 @@ from tallyspark.llm.tables import stored, whole_groups
 from tallyspark.plans.tables import table
 
 SIMILAR = 0.9
-CODE = 256  # directions for each half; filters are all pairs of them
-CAP = 3.4  # standard deviations; about 20 filters keep a vector
+TURNS, CODE = 16, 64  # rotations, and most directions for each half; filters are all pairs of a rotation
+MISSED = 0.01  # share of pairs at SIMILAR that may meet in no filter
 BLOCK = 1024  # vectors of a filter that are compared at once
 PAIR_BITS = 20  # a filter and two block numbers share one key
 PAIR_BITS_SET = (1 << PAIR_BITS) - 1
 
 
+@cache
+def directions(d: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """The directions for both halves of vectors with ``d`` components, and the
+    least sum of two products at which a filter keeps a vector.  Random pairs
+    at SIMILAR set it: all but MISSED of them meet in a filter."""
+    random = np.random.default_rng(d)
+    half, halves = max(1, d // 2), ([], [])
+    size = min(CODE, 2**half)  # short vectors need few
+    for _ in range(TURNS):
+        rotation = np.linalg.qr(random.standard_normal((d, d)))[0]
+        for side, part in zip(halves, (rotation[:, :half], rotation[:, half:])):
+            code = random.standard_normal((part.shape[1], size))
+            side.append(part @ (code / np.maximum(np.linalg.norm(code, axis=0), 1e-300)))
+    a, b = random.standard_normal((2, 1000, d))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(1, keepdims=True) * a
+    b *= np.sqrt(1 - SIMILAR**2) / np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-300)
+    best = np.full(len(a), -np.inf)
+    for one, two in zip(*halves):
+        sums = [(v @ one)[:, :, None] + (v @ two)[:, None] for v in (a, SIMILAR * a + b)]
+        best = np.maximum(best, np.minimum(*sums).max((1, 2)))
+    return np.hstack(halves[0]), np.hstack(halves[1]), float(np.quantile(best, MISSED))
+
+
 def filters_of(vectors: np.ndarray) -> list[np.ndarray]:
     """The filters that keep each of the unit vectors, in ascending order.
     First-half directions that cannot reach the cap with the best second half
     are left out before the pairs are looked at."""
-    d = vectors.shape[1]
-    random = np.random.default_rng(d)
-    rotation = np.linalg.qr(random.standard_normal((d, d)))[0]
-    half = max(1, d // 2)
-    turned = vectors @ rotation
-    codes = [random.standard_normal((CODE, n)) for n in (half, d - half)]
-    codes = [c / np.maximum(np.linalg.norm(c, axis=1, keepdims=True), 1e-300) for c in codes]
-    one, two = turned[:, :half] @ codes[0].T, turned[:, half:] @ codes[1].T
-    least = CAP * np.sqrt(2 / d)
-    row, i = np.nonzero(one >= least - two.max(1, initial=0)[:, None])
+    first, second, least = directions(vectors.shape[1])
+    one, two = ((vectors @ side).reshape(len(vectors) * TURNS, -1) for side in (first, second))
+    row, i = np.nonzero(one >= least - two.max(1)[:, None])
     at, j = np.nonzero(one[row, i][:, None] + two[row] >= least)
-    found = np.split(i[at] * CODE + j, np.searchsorted(row[at], np.arange(1, len(vectors))))
-    # a vector that no filter keeps goes to the one it comes closest to
-    closest = one.argmax(1) * CODE + (two.argmax(1) if d > 1 else 0)
-    return [f if len(f) else closest[k:k + 1] for k, f in enumerate(found)]
+    vector, turn = np.divmod(row[at], TURNS)
+    return np.split((turn * CODE + i[at]) * CODE + j, np.searchsorted(vector, np.arange(1, len(vectors))))
 
 
 def kept_by_filters(vectors: DataFrame) -> DataFrame:

@@ -97,3 +97,29 @@ def test_near_vectors(spark, monkeypatch, block):
     wanted = groups(range(len(rows)), zip(*map(np.ndarray.tolist, np.nonzero(close))))
     assert {i: r.component_id for i, r in got.items()} == wanted
     assert near_vectors.near_vectors(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("size", [2, 3, 16, 64, 300])
+@pytest.mark.parametrize("cosine", [0.9, 0.92, 0.95])
+def test_isolated_near_vectors_meet_in_a_filter(size, cosine):
+    one, two = np.random.default_rng(size + 1).standard_normal((2, 400, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    two -= (one * two).sum(1, keepdims=True) * one
+    two = cosine * one + math.sqrt(1 - cosine**2) * two / np.linalg.norm(two, axis=1, keepdims=True)
+    met = [len(np.intersect1d(a, b)) > 0 for a, b in zip(*map(near_vectors.filters_of, (one, two)))]
+    assert np.mean(met) >= 0.96
+
+
+def test_isolated_near_vectors_are_linked(spark):
+    """Every vector has one near copy, at cosines from 0.9 to 0.95."""
+    random = np.random.default_rng(4)
+    one, two = random.standard_normal((2, 400, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    two -= (one * two).sum(1, keepdims=True) * one
+    cosine = random.uniform(0.9, 0.95, (400, 1))
+    two = cosine * one + np.sqrt(1 - cosine**2) * two / np.linalg.norm(two, axis=1, keepdims=True)
+    rows = np.r_[one, two]
+    frame = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    links = sum(r.n_links for r in near_vectors.near_vectors(frame).collect())
+    wanted = (rows @ rows.T >= near_vectors.SIMILAR).sum() - len(rows)
+    assert 0.97 * wanted <= links <= wanted
