@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 from tallyspark.llm.tables import stored
 from tallyspark.plans.tables import table
 
+# A private key from its BEGIN line through the END line of the same type.  One
+# without that line goes on to the next such mark or the end of the text, but a
+# BEGIN line that is only quoted, with neither a line break nor a key after it, stands alone.
+KEY_BODY = r"(?:(?!-----(?:BEGIN|END)\x20)[\s\S])*+"
+PRIVATE_KEY = (rf"-----BEGIN\x20([A-Z\x20]{{0,20}})PRIVATE\x20KEY-----(?:{KEY_BODY}-----END\x20\1PRIVATE\x20KEY-----"
+               rf"|(?=\x20*(?:[\r\n]|\\+[rn]|[A-Za-z0-9+/]{{16}})){KEY_BODY})?")
+
 # Per kind: pattern, group that holds the value, least length of the value.
 KINDS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]{16,}", 0, 16),
-    "issued": (r"gh[pousr]_[A-Za-z0-9]{36,}|eyJ[\w-]{10,}\.[\w-]{10,}\.[\w-]{10,}|-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", 0, 1),
+    "issued": (r"gh[pousr]_[A-Za-z0-9]{36,}|eyJ[\w-]{10,}\.[\w-]{10,}\.[\w-]{10,}|" + PRIVATE_KEY, 0, 1),
 }
 BASE = ("assign", "access", "hex")
 SHARED_BY = 3  # a value that so many owners have is an example
