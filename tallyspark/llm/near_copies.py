@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyspark.llm.components import components
-from tallyspark.llm.tables import stored
+from tallyspark.llm.tables import stored, whole_groups
 from tallyspark.plans.tables import table
 
 SHINGLE = 5  # words
 SIMILAR = 0.8
 BANDS, ROWS = 8, 3  # two texts at 0.8 share a band with a probability of 0.997
-SMALL = 8  # candidates that are all compared with each other
+SMALL = 8  # candidates that are paired with each other at once
+BLOCK, BLOCK_CHARS = 1024, 4 << 20  # texts, and their characters, on each side of a comparison in one task
 WORD_BINS = 1 << 18  # document frequencies are kept for so many hashed words
 CHUNK = 4 << 20  # characters handled at once
 
@@ -166,8 +167,8 @@ def bucket_sizes(members: DataFrame) -> DataFrame:
 def candidates(members: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` to compare among ``members`` (``bucket``, ``doc``,
     ``central``).  Small buckets give all their pairs.  In a larger one every
-    text meets the most central, the first and the last one, so a hot bucket grows the
-    work in proportion."""
+    text meets the most central, the first and the last one, which joins most of it
+    at little cost; ``links_across`` compares the rest."""
     known = members.select("bucket", "doc").join(bucket_sizes(members).filter("n > 1"), "bucket")
     small = known.filter(F.col("n") <= SMALL)
     pairs = small.select("bucket", F.col("doc").alias("a")).join(small.select("bucket", F.col("doc").alias("b")), "bucket").filter("a < b")
@@ -192,15 +193,114 @@ def verified(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
     return with_a.join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b").mapInPandas(rows, "a long, b long")
 
 
+def common_weights(text: np.ndarray, hashes: np.ndarray, weight: np.ndarray, n: int, split: int) -> np.ndarray:
+    """The weight that each of the first ``split`` of ``n`` texts has in common
+    with each of the others.  A shingle makes one column for every weight it
+    occurs with, so that the smaller of two weights is a sum of columns."""
+    order = np.lexsort((weight, hashes))
+    text, hashes, weight = text[order], hashes[order], weight[order].astype(float)
+    first = np.r_[True, hashes[1:] != hashes[:-1]]
+    new = first | np.r_[True, weight[1:] != weight[:-1]]
+    level = np.cumsum(new) - 1
+    lowest = level[first][np.cumsum(first) - 1]
+    step = weight[new] - np.where(first[new], 0, np.r_[0, weight[new][:-1]])
+    times = level - lowest + 1
+    column = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(lowest, times)
+    text = np.repeat(text, times)
+    order = np.argsort(column, kind="stable")
+    text, column = text[order], column[order]
+    one = text < split
+    (a, a_column), (b, b_column) = (text[one], column[one]), (text[~one] - split, column[~one])
+    a_count, b_count = (np.bincount(c, minlength=len(step)) for c in (a_column, b_column))
+    common = np.zeros((split, n - split))
+    # columns of many texts are multiplied as matrices, the others pair by pair
+    many = a_count * b_count * 100 >= common.size
+    used = np.flatnonzero(many)
+    for at in range(0, len(used), BLOCK):
+        place = np.full(len(step), -1)
+        place[used[at:at + BLOCK]] = np.arange(len(used[at:at + BLOCK]))
+        sides = [np.zeros((size, BLOCK)) for size in common.shape]
+        for side, rows, columns in zip(sides, (a, b), (place[a_column], place[b_column])):
+            side[rows[columns >= 0], columns[columns >= 0]] = 1
+        sides[0][:, :len(used[at:at + BLOCK])] *= step[used[at:at + BLOCK]]
+        common += sides[0] @ sides[1].T
+    few = ~many[a_column] & (b_count[a_column] > 0)
+    a, a_column = a[few], a_column[few]
+    start = (np.cumsum(b_count) - b_count)[a_column]
+    ends = np.cumsum(b_count[a_column])
+    for i, j in zip(cuts := np.searchsorted(ends, np.arange(0, ends[-1] + CHUNK if len(ends) else 0, CHUNK)), [*cuts[1:], len(ends)]):
+        times = b_count[a_column[i:j]]
+        other = b[np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(start[i:j], times)]
+        common += np.bincount(np.repeat(a[i:j], times) * (n - split) + other, np.repeat(step[a_column[i:j]], times),
+                              common.size).reshape(common.shape)
+    return common
+
+
+def links_between(rows: pd.DataFrame, rarity: np.ndarray) -> np.ndarray:
+    """Links ``(a, b)`` that join what is similar enough between the texts with
+    ``own`` and the others: each text with the smallest one that it reaches."""
+    rows = pd.concat([rows[rows["own"]], rows[~rows["own"]]])
+    n, split, docs = len(rows), int(rows["own"].sum()), rows["doc"].to_numpy()
+    text, hashes, weight = shingles(rows["text"].tolist(), rarity)
+    common, whole = common_weights(text, hashes, weight, n, split), np.bincount(text, weight, n)
+    alike = common >= SIMILAR * (whole[:split, None] + whole[split:] - common)
+    root, most = docs.copy(), np.iinfo(np.int64).max
+    while True:
+        new = root.copy()
+        new[split:] = np.minimum(root[split:], np.where(alike, root[:split, None], most).min(0, initial=most))
+        new[:split] = np.minimum(root[:split], np.where(alike, new[split:], most).min(1, initial=most))
+        if (new == root).all():
+            return np.c_[docs, root][docs != root]
+        root = new
+
+
+def links_across(members: DataFrame, links: DataFrame, texts: DataFrame, rarity) -> DataFrame:
+    """Further links in buckets of more than SMALL texts that ``links`` leave in
+    several groups.  All texts outside the largest group of a bucket are compared
+    with the whole bucket, in blocks that are dealt out on their own."""
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for piece in whole_groups(batches, "pair"):
+            for _, group in piece.groupby("pair", sort=False):
+                yield pd.DataFrame(links_between(group, rarity.value), columns=["a", "b"])
+
+    groups = components(links).withColumnRenamed("id", "doc")
+    large = bucket_sizes(members).filter(F.col("n") > SMALL).select("bucket")
+    placed = members.select("bucket", "doc").join(large, "bucket").join(texts.select("doc", F.length("text").alias("size")), "doc").join(
+        groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
+    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("size").alias("size"), F.bit_xor(F.xxhash64("doc")).alias("docs"))
+    main = F.max(F.struct("n", "size", "component"))
+    open_buckets = parts.groupBy("bucket").agg(F.count("*").alias("parts"), F.sum("n").alias("n"), F.sum("size").alias("size"),
+                                               F.bit_xor("docs").alias("docs"), main.alias("main")).filter("parts > 1")
+
+    def blocks(n, size):
+        return F.ceil(F.greatest(n / BLOCK, size / BLOCK_CHARS, F.lit(1)))
+
+    # buckets of the same texts are compared once
+    cut = open_buckets.groupBy("docs", "n").agg(F.min(F.struct("bucket", "size", "main")).alias("one")).select(
+        "one.bucket", F.col("one.main.component").alias("main"), blocks(F.col("n"), F.col("one.size")).alias("others"),
+        blocks(F.col("n") - F.col("one.main.n"), F.col("one.size") - F.col("one.main.size")).alias("owns"))
+    dealt = stored(placed.join(cut, "bucket"), "open-buckets")
+
+    def side(own: bool, blocks: str, against: str) -> DataFrame:
+        block = F.pmod(F.xxhash64("doc"), F.col(blocks))
+        other = F.explode(F.sequence(F.lit(0).cast("long"), F.col(against) - 1))
+        placed = dealt.filter("component <> main") if own else dealt
+        placed = placed.withColumn("block", block).withColumn("other", other)
+        pair = F.xxhash64("bucket", *(("block", "other") if own else ("other", "block")))
+        return placed.select("doc", pair.alias("pair"), F.lit(own).alias("own"))
+
+    return side(True, "owns", "others").union(side(False, "others", "owns")).join(texts.select("doc", "text"), "doc").repartition(
+        "pair").sortWithinPartitions("pair").mapInPandas(rows, "a long, b long")
+
+
 def near_copies(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """``(doc, group_id, kept)`` for every document: its group of near copies
     is named after the smallest id in it, and that document is kept.
 
     Equal texts are one group whatever their length; NULL counts as empty, so
     empty texts are copies of each other.  Only one text of each kind is
-    compared.  In a bucket of more than SMALL texts, those that match neither
-    its most central text nor its first or last one are dealt again into buckets
-    that agree in one more, later band, until no such bucket is left.
+    compared.  All texts that share a bucket are compared, unless other links
+    have joined them already.
     """
     spark = docs.sparkSession
     whole = docs.select(F.col(doc).cast("long").alias("doc"), F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -209,36 +309,17 @@ def near_copies(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> Dat
     first = signatures.groupBy("content").agg(F.min("doc").alias("first"))
     copies = stored(signatures.select("doc", "content").join(first, "content").select("doc", "first"), "copies")
     own = signatures.join(copies.filter("doc = first").select("doc").distinct(), "doc")
-    bands = own.select("doc", F.posexplode("keys").alias("band", "key")).select(F.xxhash64("band", "key").alias("bucket"), "band", "doc").distinct()
+    bands = own.select("doc", F.posexplode("keys").alias("band", "key")).select(F.xxhash64("band", "key").alias("bucket"), "doc").distinct()
     shared = stored(bands.join(bands.groupBy("bucket").count().filter("count > 1"), "bucket"), "shared-bands")
     # a text is central if many others share its bands; a hash decides between equals
     central = shared.groupBy("doc").agg((F.sum("count") * (1 << 20) + F.pmod(F.xxhash64("doc"), F.lit(1 << 20))).alias("central"))
-    members = bands = stored(shared.drop("count").join(central, "doc"), "buckets")
-    texts = stored(whole.join(bands.select("doc").distinct(), "doc").dropDuplicates(["doc"]), "candidates")
-    links, tried = None, None
-    while True:
-        dealt = stored(candidates(members), "pairs")
-        if dealt.isEmpty():
-            break
-        pairs = dealt.select("a", "b").distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "new-pairs")
-        alike = stored(verified(pairs, texts, rarity), "alike")
-        links = alike if links is None else links.union(alike)
-        tried = pairs if tried is None else tried.union(pairs)
-        # small buckets are done, and so is what matched one of the three texts of a large one
-        large = bucket_sizes(members).filter(F.col("n") > SMALL)
-        met = dealt.join(links, ["a", "b"]).select("bucket", F.explode(F.array("a", "b")).alias("doc"))
-        rest = members.join(large, "bucket").filter("doc not in (lo, hi, hub)").select("bucket", "band", "doc").join(
-            met, ["bucket", "doc"], "left_anti")
-        further = bands.select("doc", "central", F.col("band").alias("later"), F.col("bucket").alias("other"))
-        members = stored(rest.join(further, "doc").filter("later > band").select(
-            F.xxhash64("bucket", "other").alias("bucket"), F.col("later").alias("band"), "doc", "central"), "buckets")
-    groups = copies.withColumn("group_id", F.col("first"))
-    if links is not None:
-        found = components(links).select(F.col("id").alias("first"), "component")
-        groups = copies.join(found, "first", "left").withColumn("group_id", F.coalesce("component", "first"))
+    members = stored(shared.drop("count").join(central, "doc"), "buckets")
+    texts = stored(whole.join(members.select("doc").distinct(), "doc").dropDuplicates(["doc"]), "candidates")
+    pairs = stored(candidates(members).select("a", "b").distinct(), "pairs")
+    alike = stored(verified(pairs, texts, rarity), "alike")
+    links = alike.union(stored(links_across(members, alike, texts, rarity), "links-across"))
+    found = components(links).select(F.col("id").alias("first"), "component")
+    groups = copies.join(found, "first", "left").withColumn("group_id", F.coalesce("component", "first"))
     return groups.select("doc", "group_id", (F.col("doc") == F.col("group_id")).alias("kept"))
 
 

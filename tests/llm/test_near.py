@@ -71,6 +71,37 @@ def test_copies_of_a_text_that_are_less_alike_among_themselves(spark):
     assert {r.group_id for r in near_copies.near_copies(docs).collect()} == {1}
 
 
+@pytest.mark.parametrize("block", [near_copies.BLOCK, 50])
+def test_pairs_among_texts_with_much_in_common(spark, monkeypatch, block):
+    """Invented words: all texts share most of their words, and every two are near copies."""
+    monkeypatch.setattr(near_copies, "BLOCK", block)
+    rng = random.Random(9)
+    common = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(320)]
+    rows = []
+    for i in range(200):
+        own = [f"own{i}x{k}" for k in range(40)]
+        rows += [(i, " ".join(common + own)), (1000 + i, " ".join([*common, *own[:28], *(f"new{i}x{k}" for k in range(12))]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc: r.group_id for r in near_copies.near_copies(docs).collect()}
+    rarity = near_copies.word_rarity(docs)
+    text, hashes, weight = near_copies.shingles([t for _, t in rows], rarity)
+    sets = [(hashes[text == i], weight[text == i]) for i in range(len(rows))]
+    links = [(rows[i][0], rows[j][0]) for i in range(len(rows)) for j in range(i) if near_copies.similarity(sets[i], sets[j]) >= 0.8]
+    wanted = groups(got, links)
+    assert len(set(wanted.values())) == 200
+    assert sum(got[i] != wanted[i] for i in got) <= 2
+
+
+def test_common_weights():
+    rng = np.random.default_rng(3)
+    sets = [(np.sort(rng.choice(400, 120, replace=False)).astype(np.uint64), rng.integers(1, 4, 120).astype(np.float32)) for _ in range(30)]
+    text = np.repeat(np.arange(30), 120)
+    common = near_copies.common_weights(text, *map(np.concatenate, zip(*sets)), 30, 12)
+    whole = [w.sum() for _, w in sets]
+    assert all(math.isclose(common[i, j] / (whole[i] + whole[12 + j] - common[i, j]), near_copies.similarity(sets[i], sets[12 + j]))
+               for i in range(12) for j in range(18))
+
+
 def test_weighted_similarity_is_estimated_by_samples():
     a, b = ([w for w in t.split()] for _, t in texts()[:2])
     rarity = np.ones(near_copies.WORD_BINS, np.float32)
