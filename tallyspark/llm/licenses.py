@@ -34,8 +34,8 @@ UNKNOWN = 0.3
 
 # ASCII letters and digits and all bytes of other characters make words.
 WORDS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
-EXPRESSION = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]{1,1000})", re.I)
-TOKEN = re.compile(r"[()]|[A-Za-z0-9.+-]+")
+EXPRESSION = re.compile(r"SPDX-License-Identifier:", re.I)
+TOKEN = re.compile(r"[()\r\n]|[A-Za-z0-9][A-Za-z0-9.+-]*")
 
 
 def label_of(identifier: str) -> str:
@@ -44,12 +44,12 @@ def label_of(identifier: str) -> str:
     return max((k for k in FREEDOM if name == k or name.startswith(k + "-")), key=len, default=name)
 
 
-def evaluate(expression: str) -> tuple[list[str], float] | None:
-    """The labels that a licence expression names, and how freely it allows
-    reuse: the least free part of an AND, the freest of an OR.  WITH binds
-    tightest and its exception changes nothing.  Text after a complete
-    expression, such as a closing comment mark, is ignored; None if the text
-    does not start with an expression."""
+def evaluate(text: str, at: int = 0) -> tuple[list[str], float] | None:
+    """The labels that the licence expression from ``at`` on names, and how
+    freely it allows reuse: the least free part of an AND, the freest of an OR.
+    WITH binds tightest and its exception changes nothing.  A line break ends
+    the expression except inside brackets, and text after a complete one, such
+    as a closing comment mark, is ignored.  None if no expression starts there."""
     rank = {"or": 1, "and": 2, "with": 3}
     labels, values, waiting, operand = [], [], [], True
 
@@ -58,9 +58,13 @@ def evaluate(expression: str) -> tuple[list[str], float] | None:
             right, left = values.pop(), values.pop()
             values.append({"or": max(left, right), "and": min(left, right), "with": left}[waiting.pop()])
 
-    for token in TOKEN.findall(expression):
+    for match in TOKEN.finditer(text, at):
+        token = match[0]
         word = token.lower()
-        if operand and word == "(":
+        if word in "\r\n":
+            if "(" not in waiting:
+                break
+        elif operand and word == "(":
             waiting.append("(")
         elif operand and word not in rank and word != ")":
             if waiting[-1:] != ["with"]:
@@ -114,7 +118,7 @@ def scan(text: str | None, phrases: ahocorasick.Automaton) -> tuple:
         labels.add(label)
         values.append(FREEDOM[label])
     if f" {TAG} " in line:
-        for names, value in filter(None, map(evaluate, EXPRESSION.findall(text))):
+        for names, value in filter(None, (evaluate(text, tag.end()) for tag in EXPRESSION.finditer(text))):
             labels.update(names)
             values.append(value)
     return (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),
