@@ -93,10 +93,11 @@ def primitive(words: np.ndarray, start: int, period: int) -> bool:
     return True
 
 
-def runs_of(words: np.ndarray, longest: int) -> np.ndarray:
+def runs_of(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``(start, length, period)`` of all runs in an array of word numbers,
-    sorted.  ``longest`` is the most words in which a run can lie."""
-    found = []
+    sorted.  It holds texts of these ``lengths``, the longest first, each with
+    a number of its own behind it; only long texts take part in large scales."""
+    found, whole = [], words
     for period in range(1, SHORT + 1):
         same = np.r_[False, words[period:] == words[:-period], False]
         edges = np.flatnonzero(same[1:] != same[:-1])
@@ -104,7 +105,8 @@ def runs_of(words: np.ndarray, longest: int) -> np.ndarray:
         enough = length >= max(LEAST_WORDS, LEAST_TIMES * period)
         found += [(s, n, period) for s, n in zip(start[enough].tolist(), length[enough].tolist())]
     size, hashes = 1, mixed(words.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
-    while LEAST_TIMES * (max(size // 2, SHORT) + 1) <= longest:
+    while used := int((lengths[lengths >= LEAST_TIMES * (max(size // 2, SHORT) + 1)] + 1).sum()):
+        words, hashes = words[:used], hashes[:max(used - size + 1, 0)]
         if size > SHORT:
             last, end = 0, 0
             for period, place in seeds(hashes, size).tolist():
@@ -116,22 +118,25 @@ def runs_of(words: np.ndarray, longest: int) -> np.ndarray:
                 found.append((place - earlier, earlier + later + period, period))
         hashes = mixed(hashes[:-size] * np.uint64(3) + mixed(hashes[size:]))
         size *= 2
-    return np.array(sorted((s, n, p) for s, n, p in found if n >= LEAST_TIMES * p and primitive(words, s, p)), np.int64).reshape(-1, 3)
+    return np.array(sorted((s, n, p) for s, n, p in found if n >= LEAST_TIMES * p and primitive(whole, s, p)), np.int64).reshape(-1, 3)
 
 
-def runs_in_texts(texts: list[str]) -> Iterator[tuple[list[str], np.ndarray]]:
+def runs_in_texts(texts: list[str]) -> list[tuple[list[str], np.ndarray]]:
     """The words and the runs of every text.  The texts are searched in one
     array, with a number of its own behind each so that no run spans two."""
     words = [WORD.findall(text) for text in texts]
-    lengths = np.array([len(w) for w in words])
-    starts = np.cumsum(lengths + 1) - lengths - 1
-    numbers, known = pd.factorize(np.array([w for text in words for w in text] or [""], object))
-    joined = len(known) + np.arange(int(lengths.sum()) + len(texts))
-    joined[np.delete(np.arange(len(joined)), starts + lengths)] = numbers[:int(lengths.sum())]
-    found = runs_of(joined, int(lengths.max(initial=0)))
-    cuts = np.searchsorted(found[:, 0], np.r_[starts, len(joined)])
-    for i, text in enumerate(words):
-        yield text, found[cuts[i]:cuts[i + 1]] - [starts[i], 0, 0]
+    order = sorted(range(len(words)), key=lambda i: -len(words[i]))
+    lengths = np.array([len(words[i]) for i in order], np.int64)
+    ends = np.cumsum(lengths + 1)
+    numbers, known = pd.factorize(np.array([w for i in order for w in words[i]], object))
+    joined = len(known) + np.arange(len(numbers) + len(texts))
+    inside = np.ones(len(joined), bool)
+    inside[ends - 1] = False
+    joined[inside] = numbers
+    found = runs_of(joined, lengths)
+    cuts = np.searchsorted(found[:, 0], np.r_[0, ends])
+    runs = {i: found[cuts[k]:cuts[k + 1]] - [ends[k] - lengths[k] - 1, 0, 0] for k, i in enumerate(order)}
+    return [(text, runs[i]) for i, text in enumerate(words)]
 
 
 def collapsed(words: list[str], runs: np.ndarray) -> str:
