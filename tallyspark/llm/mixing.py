@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.tables import stored, with_running_total
+from tallyspark.llm.tables import numbered, stored, with_running_total
 from tallyspark.plans.tables import table
 
 GOLDEN = (5**0.5 - 1) / 2
@@ -68,7 +68,7 @@ def schedule(sources: DataFrame, block: int) -> DataFrame:
 
 
 def mix(docs: DataFrame, doc: str, source: str, size: Column, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
-        most: float = 2.0, block: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
+        most: float = 2.0, block: int = BLOCK_WORDS, name: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The mix as spans, and the documents with their source's figures.
 
     Spans are ``(slot, doc, start, length)``: ``length`` words of the document
@@ -77,9 +77,11 @@ def mix(docs: DataFrame, doc: str, source: str, size: Column, weights: tuple[int
     get the ``weights`` in turn.  Together they make ``share`` times all
     words, and no document is used more than ``most`` times (rounded up to
     whole passes).  Empty documents have no span; an empty table gives two
-    empty tables.
+    empty tables.  ``doc`` tells documents apart; they are shuffled by
+    ``name``, which is ``doc`` unless given.
     """
-    sized = stored(docs.select(F.col(doc).alias("doc"), F.col(source).alias("source"), size.cast("long").alias("size")), "sizes")
+    sized = stored(docs.select(F.col(doc).alias("doc"), F.xxhash64(name or doc).alias("place"), F.col(source).alias("source"),
+                               size.cast("long").alias("size")), "sizes")
     by_source = Window.orderBy(F.col("source").asc_nulls_last())
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     before = by_source.rowsBetween(Window.unboundedPreceding, -1)
@@ -88,7 +90,7 @@ def mix(docs: DataFrame, doc: str, source: str, size: Column, weights: tuple[int
         F.coalesce(F.sum("source_size").over(before), F.lit(0)).alias("source_start")), "sources")
     turn = F.element_at(F.array(*map(F.lit, weights)), (F.col("rank") % len(weights) + 1).cast("int"))
     sources = stored(targets(sources.withColumn("weight", turn), share, most), "targets")
-    placed = with_running_total(sized, [F.col("source").asc_nulls_last(), F.xxhash64("doc"), F.col("doc")], "size", "start")
+    placed = with_running_total(sized, [F.col("source").asc_nulls_last(), F.col("place"), F.col("doc")], "size", "start")
     known = placed.withColumnRenamed("source", "doc_source").join(
         sources, F.col("doc_source").eqNullSafe(F.col("source"))).drop("doc_source")
     passes = F.explode(F.sequence(F.lit(0), F.lit(max(0, -int(-most // 1) - 1)))).alias("pass")
@@ -103,19 +105,21 @@ def mix(docs: DataFrame, doc: str, source: str, size: Column, weights: tuple[int
     return spans, known.select("doc", "source", "size", "source_size", "target")
 
 
-def word_count() -> Column:
-    """Runs of characters other than blank space in ``text``; 0 for NULL."""
-    return F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+def word_count(text: str = "text") -> Column:
+    """Runs of characters other than blank space; 0 for NULL."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with every document as often as the mix uses it: not at all,
     once or twice.  A document that the mix uses in part stays whole, which
-    happens at most once per source.  Texts without words drop out."""
-    spans, sizes = mix(docs, "doc_id", "source", word_count())
-    taken = spans.groupBy("doc").agg(F.sum("length").alias("taken")).join(sizes.dropDuplicates(["doc"]), "doc")
-    times = taken.select("doc", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))).alias("time"))
-    return docs.join(times, docs["doc_id"] == times["doc"]).select(*(docs[c] for c in docs.columns))
+    happens at most once per source.  Texts without words drop out.  Rows with
+    NULL or repeated ids are documents like any other."""
+    rows = numbered(docs)
+    spans, sizes = mix(rows, "row", "whole.source", word_count("whole.text"), name="whole.doc_id")
+    taken = spans.groupBy("doc").agg(F.sum("length").alias("taken")).join(sizes, "doc")
+    times = taken.select(F.col("doc").alias("row"), F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))).alias("time"))
+    return rows.join(times, "row").select("whole.*")
 
 
 def document_mix_table(spark: SparkSession, base: str) -> DataFrame:

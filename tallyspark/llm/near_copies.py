@@ -27,7 +27,8 @@ BANDS, ROWS = 8, 3  # two texts at 0.8 share a band with a probability of 0.997
 SMALL = 8  # candidates that are paired with each other at once
 BLOCK, BLOCK_CHARS = 1024, 4 << 20  # texts, and their characters, on each side of a comparison in one task
 WORD_BINS = 1 << 18  # document frequencies are kept for so many hashed words
-CHUNK = 4 << 20  # characters handled at once
+ALIKE = 11  # equal samples of a pair worth comparing: at 0.8 all but 4 in 100,000 pairs have them
+CHUNK = 2 << 20  # characters handled at once
 
 _random = np.random.default_rng(20)
 BYTE = _random.integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -86,12 +87,12 @@ def shingles(texts: list[str], rarity: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return text[new], total[new], np.add.reduceat(weight, new)
 
 
-def band_keys(text: np.ndarray, hashes: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One row of band keys for each text that has shingles."""
+def samples_of(text: np.ndarray, hashes: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row of samples, BANDS * ROWS numbers, for each text that has shingles."""
     starts = np.flatnonzero(np.r_[True, text[1:] != text[:-1]]) if len(text) else np.empty(0, np.int64)
-    keys = np.zeros((len(starts), BANDS), np.uint64)
+    samples = np.zeros((len(starts), BANDS * ROWS), np.int32)
     if not len(starts):
-        return text, keys
+        return text, samples
     lengths, log_weight, low = np.diff(np.r_[starts, len(text)]), np.log(weight), np.uint64(4095)
     for i, seed in enumerate(SEED):
         drawn = (hashes ^ seed) * np.uint64(0x9E3779B97F4A7C15)
@@ -101,9 +102,8 @@ def band_keys(text: np.ndarray, hashes: np.ndarray, weight: np.ndarray) -> tuple
         arrival = LOG_C[((drawn >> np.uint64(28)) & low).astype(np.int64)] - rate * (step - shift + 1)
         at = np.flatnonzero(arrival == np.repeat(np.minimum.reduceat(arrival, starts), lengths))
         at = at[np.searchsorted(at, starts)]
-        sample = mixed(hashes[at] + step[at].astype(np.int64).astype(np.uint64))
-        keys[:, i // ROWS] = mixed(keys[:, i // ROWS] * np.uint64(31) + sample)
-    return text[starts], keys
+        samples[:, i] = mixed(hashes[at] + step[at].astype(np.int64).astype(np.uint64)).astype(np.uint32).view(np.int32)
+    return text[starts], samples
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -144,17 +144,23 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
 
 
 def signed(docs: DataFrame, rarity) -> DataFrame:
-    """``(doc, content, keys)``: a digest of every text and its band keys."""
+    """``(doc, content, samples)``: a digest and the samples of every text."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for piece in chunks(batches):
             texts = piece["text"].tolist()
-            keys = [[]] * len(texts)
-            for i, row in zip(*band_keys(*shingles(texts, rarity.value)), strict=True):
-                keys[i] = row.view(np.int64)
-            yield pd.DataFrame({"doc": piece["doc"], "keys": keys, "content": [
+            samples = [[]] * len(texts)
+            for i, row in zip(*samples_of(*shingles(texts, rarity.value)), strict=True):
+                samples[i] = row
+            yield pd.DataFrame({"doc": piece["doc"], "samples": samples, "content": [
                 xxhash.xxh3_128_digest(t.encode("utf-8", "replace")) for t in texts]})
 
-    return docs.mapInPandas(rows, "doc long, content binary, keys array<long>")
+    return docs.mapInPandas(rows, "doc long, content binary, samples array<int>")
+
+
+def buckets_of(signatures: DataFrame) -> DataFrame:
+    """``(doc, bucket)`` for every band of the samples; none without shingles."""
+    bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.xxhash64(b, F.slice("samples", b * ROWS + 1, ROWS)))
+    return signatures.filter(F.size("samples") > 0).select("doc", F.explode(bands).alias("bucket")).distinct()
 
 
 def bucket_sizes(members: DataFrame) -> DataFrame:
@@ -164,17 +170,37 @@ def bucket_sizes(members: DataFrame) -> DataFrame:
                                          F.max("doc").alias("hi"), F.max_by("doc", "central").alias("hub"))
 
 
-def candidates(members: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` to compare among ``members`` (``bucket``, ``doc``,
-    ``central``).  Small buckets give all their pairs.  In a larger one every
-    text meets the most central, the first and the last one, which joins most of it
-    at little cost; ``links_across`` compares the rest."""
+def central_pairs(members: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of every text with the most central one of each of its
+    buckets.  They join most near copies at little cost."""
+    met = members.join(bucket_sizes(members).filter("n > 1"), "bucket").filter("doc <> hub")
+    return met.select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")).distinct()
+
+
+def further_pairs(members: DataFrame) -> DataFrame:
+    """All other pairs ``(a, b)`` of small buckets.  In a larger one every text
+    meets the first and the last one; ``links_across`` compares the rest."""
     known = members.select("bucket", "doc").join(bucket_sizes(members).filter("n > 1"), "bucket")
     small = known.filter(F.col("n") <= SMALL)
     pairs = small.select("bucket", F.col("doc").alias("a")).join(small.select("bucket", F.col("doc").alias("b")), "bucket").filter("a < b")
-    met = known.filter(F.col("n") > SMALL).select("bucket", F.col("doc").alias("b"), F.explode(F.array_distinct(F.array("lo", "hi", "hub"))).alias("a"))
-    return pairs.select("bucket", "a", "b").union(
-        met.filter("a <> b").select("bucket", F.least("a", "b"), F.greatest("a", "b")))
+    met = known.filter(F.col("n") > SMALL).select(F.col("doc").alias("b"), F.explode(F.array("lo", "hi")).alias("a")).filter("a <> b")
+    return pairs.select("a", "b").union(met.select(F.least("a", "b"), F.greatest("a", "b"))).distinct()
+
+
+def promising(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
+    """The ``pairs`` that have enough samples in common.  Only the samples
+    move, a fraction of the texts."""
+    with_a = pairs.join(signatures.select(F.col("doc").alias("a"), F.col("samples").alias("of_a")), "a")
+    both = with_a.join(signatures.select(F.col("doc").alias("b"), F.col("samples").alias("of_b")), "b")
+    return both.filter(sum((F.get("of_a", i) == F.get("of_b", i)).cast("int") for i in range(BANDS * ROWS)) >= ALIKE).select("a", "b")
+
+
+def between_groups(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``pairs`` whose ends the ``links`` leave in two groups."""
+    groups = components(links)
+    with_a = pairs.join(groups.select(F.col("id").alias("a"), F.col("component").alias("of_a")), "a", "left")
+    both = with_a.join(groups.select(F.col("id").alias("b"), F.col("component").alias("of_b")), "b", "left")
+    return both.filter("coalesce(of_a, a) <> coalesce(of_b, b)").select("a", "b")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
@@ -308,15 +334,17 @@ def near_copies(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> Dat
     signatures = stored(signed(whole, rarity), "signatures")
     first = signatures.groupBy("content").agg(F.min("doc").alias("first"))
     copies = stored(signatures.select("doc", "content").join(first, "content").select("doc", "first"), "copies")
-    own = signatures.join(copies.filter("doc = first").select("doc").distinct(), "doc")
-    bands = own.select("doc", F.posexplode("keys").alias("band", "key")).select(F.xxhash64("band", "key").alias("bucket"), "doc").distinct()
+    own = stored(signatures.join(copies.filter("doc = first").select("doc").distinct(), "doc").select("doc", "samples"), "own-samples")
+    bands = buckets_of(own)
     shared = stored(bands.join(bands.groupBy("bucket").count().filter("count > 1"), "bucket"), "shared-bands")
     # a text is central if many others share its bands; a hash decides between equals
     central = shared.groupBy("doc").agg((F.sum("count") * (1 << 20) + F.pmod(F.xxhash64("doc"), F.lit(1 << 20))).alias("central"))
     members = stored(shared.drop("count").join(central, "doc"), "buckets")
     texts = stored(whole.join(members.select("doc").distinct(), "doc").dropDuplicates(["doc"]), "candidates")
-    pairs = stored(candidates(members).select("a", "b").distinct(), "pairs")
+    pairs = stored(promising(central_pairs(members), own), "pairs")
     alike = stored(verified(pairs, texts, rarity), "alike")
+    pairs = stored(promising(between_groups(further_pairs(members), alike), own), "pairs")
+    alike = alike.union(stored(verified(pairs, texts, rarity), "alike"))
     links = alike.union(stored(links_across(members, alike, texts, rarity), "links-across"))
     found = components(links).select(F.col("id").alias("first"), "component")
     groups = copies.join(found, "first", "left").withColumn("group_id", F.coalesce("component", "first"))

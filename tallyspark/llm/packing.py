@@ -25,7 +25,8 @@ from tallyspark.plans.tables import table
 LENGTH = 4096
 UNIT = 16  # tokens; lengths are rounded up to it when patterns are made
 END = 2  # closes every document
-WORDS_KEPT = 1 << 20
+WORDS_KEPT = 1 << 19
+HELD = 1 << 20  # ids that wait to be handed on, besides those of one text
 
 
 class WordEncoder:
@@ -73,7 +74,7 @@ class WordEncoder:
         return np.frombuffer(b"".join(ids), np.uint32)
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, content: Callable[[np.ndarray], object] = np.ndarray.tolist,
+def token_pieces(docs: DataFrame, tokenizer: str, content: Callable[[np.ndarray], object] = lambda ids: ids.astype(np.int32),
                  kind: str = "array<int>", length: int = LENGTH) -> DataFrame:
     """``(doc_id, start, length, doc_tokens, content)``: every document's ids
     with END after them, cut every ``length`` ids.  ``content`` is made from
@@ -81,13 +82,18 @@ def token_pieces(docs: DataFrame, tokenizer: str, content: Callable[[np.ndarray]
     empty texts are END alone."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = WordEncoder(tokenizer)
+        columns = ["doc_id", "start", "length", "doc_tokens", "content"]
         for batch in batches:
-            out = []
+            out, held = [], 0
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
                 ids = np.append(encoder.encode(text or ""), np.uint32(END))
                 out += [(doc, at, min(length, len(ids) - at), len(ids), content(ids[at:at + length]))
                         for at in range(0, len(ids), length)]
-            yield pd.DataFrame(out, columns=["doc_id", "start", "length", "doc_tokens", "content"])
+                held += len(ids)
+                if held >= HELD:
+                    yield pd.DataFrame(out, columns=columns)
+                    out, held = [], 0
+            yield pd.DataFrame(out, columns=columns)
 
     schema = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(

@@ -7,10 +7,12 @@ example, a value that one or two have is taken for a live credential.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.llm.tables import stored
+from tallyspark.llm.tables import numbered, stored
 from tallyspark.plans.tables import table
 
 # A private key from its BEGIN line through the END line of the same type.  One
@@ -29,9 +31,30 @@ KINDS = {
 }
 BASE = ("assign", "access", "hex")
 SHARED_BY = 3  # a value that so many owners have is an example
+PART = 256  # spans that are put together at once
 SPAN = "struct<start:int,rank:int,kind:string,end:int,value:string>"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def in_parts(items: Column, kind: str, step: Callable[[Column, Column], Column]) -> Column:
+    """All that ``step`` collects over ``items``.  It takes and returns a struct
+    of ``at`` and an array ``out``, of type ``kind``, that grows.  An array is
+    copied whenever it grows, so it is started anew for every PART items."""
+    none = F.array().cast(f"array<{kind}>")
+    parts = let(items, lambda whole: F.transform(F.sequence(F.lit(0), F.floor(F.size(whole) / PART)), lambda i: F.slice(whole, (i * PART + 1).cast("int"), PART)))
+
+    def part(seen: Column, items: Column) -> Column:
+        found = F.aggregate(items, F.struct(seen["at"].alias("at"), none.alias("out")), step)
+        return let(found, lambda f: F.struct(f["at"].alias("at"), F.concat(seen["out"], F.array(f["out"])).alias("out")))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+    return F.aggregate(parts, start, part, lambda seen: F.flatten(seen["out"]))
+
+
 def spans_of(text: Column, kind: str) -> Column:
     """All matches of one kind as an array of spans in code points.  Splitting
     by the pattern gives the text between the matches, whose lengths give the
@@ -39,20 +62,19 @@ def spans_of(text: Column, kind: str) -> Column:
     they still use up their text."""
     pattern, group, least = KINDS[kind]
     rank = list(KINDS).index(kind)
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
+    parts = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
+                         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length).alias("found"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
-    none = F.array().cast(f"array<{SPAN}>")
 
     def add(seen: Column, part: Column) -> Column:
-        start = seen["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["found"]), F.lit(0))
+        start = seen["at"] + part["gap"]
+        end = start + F.coalesce(part["found"], F.lit(0))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"),
                         part["value"].alias("value"))
         kept = F.length(part["value"]) >= least
-        return F.struct(end.alias("at"), F.when(kept, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
+        return F.struct(end.alias("at"), F.when(kept, F.concat(seen["out"], F.array(span))).otherwise(seen["out"]).alias("out"))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda seen: seen["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    return F.when(text.rlike(pattern), in_parts(parts, SPAN, add)).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def listed(spans: Column) -> Column:
@@ -104,23 +126,40 @@ def document_secrets_table(spark: SparkSession, base: str) -> DataFrame:
                         listed(F.col("spans")).alias("spans"), F.col("live").alias("n_live"), F.col("shared").alias("n_shared"))
 
 
-def redact(docs: DataFrame) -> DataFrame:
-    """``docs`` (with ``doc_id``, ``text``, ``source``, ``n_chars``) with every
-    secret value replaced: ``<secret>`` for a live one, ``<example>`` for a
-    widely copied one.  Texts without a secret stay as they are."""
-    found = find_secrets(docs).filter(F.size("spans") > 0).select(F.col("doc").alias("_doc"), "spans", "examples").dropDuplicates(["_doc"])
-    text = F.col("text")
+def masked(text: Column, spans: Column, examples: Column) -> Column:
+    """``text`` with a mark in place of the value of every span.  A value that
+    begins inside an earlier one is masked from that one's end on."""
+    kind = "struct<after:int,start:int,end:int,example:boolean>"
 
     def add(seen: Column, span: Column) -> Column:
         start = F.greatest(seen["at"], span["end"] - F.length(span["value"]))
-        mark = F.when(F.array_contains("examples", span["value"]), "<example>").otherwise("<secret>")
-        inside = span["end"] <= seen["at"]
-        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), F.when(inside, seen["out"]).otherwise(
-            F.concat(seen["out"], F.substring(text, seen["at"] + 1, start - seen["at"]), mark)).alias("out"))
-
-    clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add,
-                        lambda seen: F.concat(seen["out"], F.substring(text, seen["at"] + 1, F.length(text))))
-    changed = docs.join(found, docs["doc_id"] == found["_doc"], "left").withColumn(
-        "text", F.when(F.col("spans").isNotNull(), clean).otherwise(text))
-    return changed.withColumn("n_chars", F.when(F.col("spans").isNotNull(), F.length("text").cast(
-        docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))).select(docs.columns)
+        cut = F.struct(seen["at"].alias("after"), start.alias("start"), span["end"].alias("end"),
+                       F.array_contains(examples, span["value"]).alias("example"))
+        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), F.when(span["end"] <= seen["at"], seen["out"]).otherwise(
+            F.concat(seen["out"], F.array(cut))).alias("out"))
+
+    def piece(part: Column) -> Column:
+        # the stretch of text that a part covers is cut out once, then its cuts are
+        first = part[0]["after"]
+        stretch = F.substring(text, first + 1, F.element_at(part, -1)["end"] - first)
+        return let(stretch, lambda s: F.array_join(F.transform(part, lambda c: F.concat(
+            F.substring(s, c["after"] - first + 1, c["start"] - c["after"]), F.when(c["example"], "<example>").otherwise("<secret>"))), ""))
+
+    def whole(cuts: Column) -> Column:
+        parts = F.transform(F.sequence(F.lit(0), F.floor((F.size(cuts) - 1) / PART)), lambda i: F.slice(cuts, (i * PART + 1).cast("int"), PART))
+        return F.concat(F.array_join(F.transform(parts, piece), ""), F.substring(text, F.element_at(cuts, -1)["end"] + 1, F.length(text)))
+
+    return let(in_parts(spans, kind, add), whole)
+
+
+def redact(docs: DataFrame) -> DataFrame:
+    """``docs`` (with ``text``, ``source``, ``n_chars`` and any others) with every
+    secret value replaced: ``<secret>`` for a live one, ``<example>`` for a
+    widely copied one.  Texts without a secret stay as they are.  Every row is
+    masked, whatever its id."""
+    rows = numbered(docs)
+    found = find_secrets(rows, "row", "whole.text", "whole.source", "row").filter(F.size("spans") > 0)
+    text = masked(F.col("whole.text"), F.col("spans"), F.col("examples"))
+    changed = rows.join(found.withColumnRenamed("doc", "row"), "row", "left").withColumn("clean", F.when(F.col("spans").isNotNull(), text))
+    new = {"text": F.coalesce("clean", "whole.text"), "n_chars": F.coalesce(F.length("clean"), "whole.n_chars").cast(docs.schema["n_chars"].dataType)}
+    return changed.select(*(new[c].alias(c) if c in new else F.col("whole")[c].alias(c) for c in docs.columns))

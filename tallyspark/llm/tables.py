@@ -23,6 +23,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """``(row, whole)``: every row of ``df`` as a struct, with a number of its
+    own.  Rows can then be joined back whatever their ids, NULL and repeated
+    ones too, and whatever columns they have."""
+    return stored(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("whole")), "rows")
+
+
 def with_running_total(df: DataFrame, order: list[Column], value: str, out: str) -> DataFrame:
     """Adds ``out``: the sum of ``value`` over all rows that come before the
     row in the global order.  Rows are dealt by ranges of the order, summed
