@@ -15,33 +15,38 @@ from tallyspark.llm.near_copies import near_copies
 from tallyspark.llm.packing import default_tokenizer, pack, token_pieces
 from tallyspark.llm.quality import good_documents
 from tallyspark.llm.secrets import redact
-from tallyspark.llm.tables import stored
+from tallyspark.llm.tables import numbered, stored
 from tallyspark.plans.tables import table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.  NULL and empty texts are
+    scored like any other; without labels every score is 0.5, which passes."""
     return good_documents(docs, table(spark, sf_dir, "labels"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    kept = near_copies(docs).filter("kept").select(F.col("doc").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The first document of each group of near copies.  Rows count one by one:
+    of two with one id and equal texts one stays, a NULL id is no reason to go."""
+    rows = numbered(docs)
+    kept = near_copies(rows.select("row", "whole.text"), "row").filter("kept").select(F.col("doc").alias("row"))
+    return rows.join(kept, "row", "left_semi").select("whole.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with the values of secrets masked."""
+    """All documents, with the values of secrets masked, whatever their ids."""
     return redact(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the target weights of their sources ask for."""
+    """Documents as often as the target weights of their sources ask for;
+    those without words drop out.  A NULL source is a source."""
     return mixed_documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of all documents with their places in packed sequences."""
+    """Token ids of all documents with their places in packed sequences.  An
+    empty table gives an empty one."""
     return pack(token_pieces(docs, default_tokenizer())).withColumnRenamed("content", "ids")
 
 
