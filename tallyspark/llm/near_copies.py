@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.bloom import bloom_filter, possible
 from tallyspark.llm.components import components
 from tallyspark.llm.tables import stored, whole_groups
 from tallyspark.plans.tables import table
@@ -203,6 +204,13 @@ def between_groups(pairs: DataFrame, links: DataFrame) -> DataFrame:
     return both.filter("coalesce(of_a, a) <> coalesce(of_b, b)").select("a", "b")
 
 
+def texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``doc`` is in ``ids``, and a few others.
+    The rest is dropped where it is read."""
+    bloom = bloom_filter(ids.select(F.col("doc").alias("key")))
+    return possible(texts.withColumn("key", F.col("doc")), bloom).drop("key")
+
+
 def verified(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
     """The ``pairs`` whose texts are similar enough."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -215,8 +223,9 @@ def verified(pairs: DataFrame, texts: DataFrame, rarity) -> DataFrame:
             alike = np.array([similarity(a, b) >= SIMILAR for a, b in zip(*sets, strict=True)], bool)
             yield piece.loc[alike, ["a", "b"]]
 
-    with_a = pairs.join(texts.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
-    return with_a.join(texts.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b").mapInPandas(rows, "a long, b long")
+    of_a, of_b = (texts_of(pairs.select(F.col(c).alias("doc")), texts) for c in ("a", "b"))
+    with_a = pairs.join(of_a.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
+    return with_a.join(of_b.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b").mapInPandas(rows, "a long, b long")
 
 
 def common_weights(text: np.ndarray, hashes: np.ndarray, weight: np.ndarray, n: int, split: int) -> np.ndarray:
@@ -340,7 +349,7 @@ def near_copies(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> Dat
     # a text is central if many others share its bands; a hash decides between equals
     central = shared.groupBy("doc").agg((F.sum("count") * (1 << 20) + F.pmod(F.xxhash64("doc"), F.lit(1 << 20))).alias("central"))
     members = stored(shared.drop("count").join(central, "doc"), "buckets")
-    texts = stored(whole.join(members.select("doc").distinct(), "doc").dropDuplicates(["doc"]), "candidates")
+    texts = stored(texts_of(members, whole).join(members.select("doc").distinct(), "doc").dropDuplicates(["doc"]), "candidates")
     pairs = stored(promising(central_pairs(members), own), "pairs")
     alike = stored(verified(pairs, texts, rarity), "alike")
     pairs = stored(promising(between_groups(further_pairs(members), alike), own), "pairs")

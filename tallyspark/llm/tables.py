@@ -26,8 +26,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def numbered(df: DataFrame) -> DataFrame:
     """``(row, whole)``: every row of ``df`` as a struct, with a number of its
     own.  Rows can then be joined back whatever their ids, NULL and repeated
-    ones too, and whatever columns they have."""
-    return stored(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("whole")), "rows")
+    ones too, and whatever columns they have.  ``df`` must give its rows in the
+    same partitions each time it is read, as a stored table does."""
+    return df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("whole"))
 
 
 def with_running_total(df: DataFrame, order: list[Column], value: str, out: str) -> DataFrame:
