@@ -56,6 +56,18 @@ def request_status(c: Column | str) -> Column:
     return F.regexp_extract(_col(c), r'^[^"]*"[^"]*"\s+([0-9]{3})(?:\s|$)', 1).try_cast("int")
 
 
+def log_time(c: Column | str) -> Column:
+    """The first bracketed time of the line that is written as a log time, its
+    UTC offset applied, as a TIMESTAMP; NULL when absent or impossible."""
+    stamp = F.regexp_extract(_col(c), r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]", 1)
+    return F.try_to_timestamp(stamp, F.lit(_LOG_TIME_FORMAT))
+
+
+def log_client(c: Column | str) -> Column:
+    """The client of a log line: its text before the first space."""
+    return F.substring_index(_col(c), " ", 1)
+
+
 def log_epoch_seconds(c: Column | str) -> Column:
     """Epoch seconds of the first bracketed time of the line, its UTC offset
     applied; NULL when absent or malformed."""

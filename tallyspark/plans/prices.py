@@ -7,7 +7,7 @@ usable when its trimmed text is a decimal number; stray header rows (date
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.values import text_prefix, to_number, to_whole_number
@@ -83,6 +83,29 @@ def yearly_close_change(df: DataFrame) -> DataFrame:
     )
 
 
+def stock_risk(df: DataFrame) -> DataFrame:
+    """``ticker, days, volatility, max_drawdown, peak_date, trough_date``: the
+    sample standard deviation of the daily log returns (NULL below three days),
+    and the deepest fall below an earlier peak with the days of both.
+
+    The price of a day is the mean of its usable closes above 0.  Of several
+    equal falls the first counts, of several equal peaks before it too; a stock
+    that never falls has a drawdown of 0 and no dates.  Quotes are averaged per
+    day before a stock's days are put in order, so one task gets at most one row
+    per calendar day, however many quotes a stock has.
+    """
+    rows = df.select("ticker", F.unix_date(trade_date("date")).alias("day"), to_number("close").alias("close"))
+    daily = rows.filter("day is not null and close > 0").groupBy("ticker", "day").agg(F.avg("close").alias("price"))
+    order = Window.partitionBy("ticker").orderBy("day")
+    peak = F.max(F.struct("price", (-F.col("day")).alias("before"))).over(order)
+    steps = daily.withColumns({"change": F.log(F.col("price") / F.lag("price").over(order)), "peak": peak})
+    fall = F.struct((F.col("price") / F.col("peak.price") - 1).alias("size"), "day", (-F.col("peak.before")).alias("peak"))
+    risk = steps.groupBy("ticker").agg(F.count("*").alias("days"), F.stddev_samp("change").alias("volatility"), F.min(fall).alias("fall"))
+    fell = F.col("fall.size") < 0
+    return risk.select("ticker", "days", F.when(F.col("days") > 2, F.col("volatility")).alias("volatility"), F.col("fall.size").alias("max_drawdown"),
+                       F.when(fell, F.date_from_unix_date("fall.peak")).alias("peak_date"), F.when(fell, F.date_from_unix_date("fall.day")).alias("trough_date"))
+
+
 def yearly_mean_close(df: DataFrame) -> DataFrame:
     """``ticker, year, average, n`` with year the first four characters of the
     date; a group without a usable close keeps a NULL mean and n = 0."""
@@ -185,6 +208,11 @@ def ticker_mean_close_table(spark: SparkSession, base: str) -> DataFrame:
     return ticker_mean_close(table(spark, base, "price_quotes"))
 
 
+def stock_risk_table(spark: SparkSession, base: str) -> DataFrame:
+    """Volatility and deepest fall of every stock of the price_quotes table."""
+    return stock_risk(table(spark, base, "price_quotes"))
+
+
 def clean_quotes_table(spark: SparkSession, base: str) -> DataFrame:
     """The typed good rows of price_quotes."""
     return clean_quotes(table(spark, base, "price_quotes"))[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyspark.plans import logs, words
 from tallyspark.plans.tables import table
 from tallyspark.streaming import jobs
-from tallyspark.streaming.runner import run_to_end
+from tallyspark.streaming.runner import ResultTable, run_to_end
 
 
 def _parts(df, order, folder, n):
@@ -111,3 +111,36 @@ def test_error_share_stream_resumes_and_matches_batch(spark, sf001, tmp_dir):
         run_to_end(query)
     got = sorted(map(tuple, result.read(spark).collect()))
     assert got == sorted(map(tuple, logs.error_share_per_server(log).collect()))
+
+
+def test_unfinished_and_repeated_batches(spark, tmp_dir):
+    # Made-up counts of a running stream.
+    result = ResultTable(f"{tmp_dir}/table", ("url",))
+
+    def counts(*rows):
+        return spark.createDataFrame(rows, "url string, access_count long")
+
+    result.write_batch(counts(("/a", 1)), 0)
+    result.write_batch(counts(("/a", 2), ("/b", 1)), 1)
+    os.makedirs(f"{result.changes}/batch=2/_temporary/0")  # the third batch has begun
+    assert result.compact(spark) == 1
+    assert sorted(map(tuple, result.read(spark).collect())) == [("/a", 2), ("/b", 1)]
+    result.write_batch(counts(("/b", 5), ("/c", 13)), 2)
+    assert sorted(map(tuple, result.read(spark).collect())) == [("/a", 2), ("/b", 5), ("/c", 13)]
+    assert result.compact(spark) == 2 and result.compact(spark) == 2
+    result.write_batch(counts(("/b", 5), ("/c", 13)), 2)  # run again after a failure
+    os.makedirs(f"{result.snapshots}/batch=3/_temporary/0")  # a snapshot that was never finished
+    result.write_batch(counts(("/a", 3)), 3)
+    assert sorted(map(tuple, result.read(spark).collect())) == [("/a", 3), ("/b", 5), ("/c", 13)]
+
+
+def test_top_urls_can_be_read_while_a_batch_is_written(spark, sf001, tmp_dir):
+    log = table(spark, sf001, "access_log")
+    log.write.parquet(f"{tmp_dir}/source")
+    query, _ = jobs.run_top_urls(spark, f"{tmp_dir}/source", log.schema, f"{tmp_dir}/table", f"{tmp_dir}/cp")
+    run_to_end(query)
+    before = sorted(map(tuple, jobs.read_top_urls(spark, f"{tmp_dir}/table").collect()))
+    for folder, _, _ in list(os.walk(f"{tmp_dir}/table")):
+        if folder.endswith("/batch=0"):
+            os.makedirs(f"{folder[:-1]}1/_temporary/0")
+    assert len(before) == 20 and sorted(map(tuple, jobs.read_top_urls(spark, f"{tmp_dir}/table").collect())) == before
