@@ -34,7 +34,8 @@ UNKNOWN = 0.3
 
 # ASCII letters and digits and all bytes of other characters make words.
 WORDS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
-EXPRESSION = re.compile(r"SPDX-License-Identifier:", re.I)
+WORD = re.compile(rb"[^ ]+")
+COLON = re.compile(r"[ \t]*:")  # between an identifier tag and its expression
 TOKEN = re.compile(r"[()\r\n]|[A-Za-z0-9][A-Za-z0-9.+-]*")
 
 
@@ -98,11 +99,11 @@ def automaton() -> ahocorasick.Automaton:
 def scan(text: str | None, phrases: ahocorasick.Automaton) -> tuple:
     """``(n_words, n_base, first_word, last_word, base_labels, labels, score)``
     of one text."""
-    text = text or ""
-    words = text.encode("utf-8", "replace").translate(WORDS).split()
+    raw = (text or "").encode("utf-8", "replace")
+    words = raw.translate(WORDS).split()
     line = f" {b' '.join(words).decode('latin-1')} "
-    places, base, labels, values = [], set(), set(), []
-    at = seen = 0
+    places, base, labels, values, tags = [], set(), set(), [], []
+    at = seen = tag_end = tag_words = 0
     for end, phrase in phrases.iter(line):
         start = end - len(phrase) - 1
         if phrase in BASE:
@@ -113,12 +114,18 @@ def scan(text: str | None, phrases: ahocorasick.Automaton) -> tuple:
                 places.append(seen - line.count(" ", start, at))
             base.add(BASE[phrase])
         elif phrase == TAG:
+            tag_words += line.count(" ", tag_end, end)
+            tag_end = end
+            tags.append(tag_words - 1)  # the number of its last word
             continue
         label = BASE.get(phrase) or MORE[phrase]
         labels.add(label)
         values.append(FREEDOM[label])
-    if f" {TAG} " in line:
-        for names, value in filter(None, (evaluate(text, tag.end()) for tag in EXPRESSION.finditer(text))):
+    if tags:  # the parser starts where the automaton found a tag
+        ends = [word.end() for word in WORD.finditer(raw.translate(WORDS))]
+        letters = raw.decode("latin-1")  # one character a byte; expressions are ASCII
+        colons = filter(None, (COLON.match(letters, ends[i]) for i in tags))
+        for names, value in filter(None, (evaluate(letters, colon.end()) for colon in colons)):
             labels.update(names)
             values.append(value)
     return (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)),

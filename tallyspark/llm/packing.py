@@ -27,6 +27,8 @@ UNIT = 16  # tokens; lengths are rounded up to it when patterns are made
 END = 2  # closes every document
 WORDS_KEPT = 1 << 19
 HELD = 1 << 20  # ids that wait to be handed on, besides those of one text
+GAP = 1e-3  # share of the sequences that better patterns could at most still save when the program ends
+ROUNDS = 3000  # of the linear program at most; a plan cut short is complete, only less tight
 
 
 class WordEncoder:
@@ -125,14 +127,18 @@ def best_pattern(sizes: np.ndarray, values: np.ndarray, room: int) -> tuple[floa
 def patterns_for(sizes: np.ndarray, wanted: np.ndarray, room: int) -> list[tuple[int, np.ndarray]]:
     """``(times, pieces of each size)`` covering the ``wanted`` numbers of
     pieces exactly.  The linear program starts with one pattern per size;
-    each round swaps in the best new pattern until none saves anything.  Its
+    each round swaps in the best new pattern.  The sequences used, divided by
+    that pattern's worth, are a lower bound of what any plan needs; the program
+    ends when it is within GAP of the best such bound, or after ROUNDS.  Its
     solution is rounded down and the few pieces left are placed first fit,
     longest first."""
     columns = np.diag((room // sizes).astype(float))
     amounts = wanted / np.diag(columns)
-    while True:
+    least = sizes @ wanted / room
+    for _ in range(ROUNDS):
         worth, pattern = best_pattern(sizes, np.linalg.solve(columns.T, np.ones(len(sizes))), room)
-        if worth <= 1 + 1e-6:
+        least = max(least, amounts.sum() / worth)
+        if worth <= 1 + 1e-6 or amounts.sum() <= least * (1 + GAP):
             break
         change = np.linalg.solve(columns, pattern)
         limit = np.divide(amounts, change, out=np.full(len(sizes), np.inf), where=change > 1e-9)
