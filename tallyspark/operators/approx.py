@@ -51,9 +51,10 @@ def heavy_hitters(
     rows with memory bounded by ``capacity`` counters per task.
 
     Each estimate is at most the exact count and at least the exact count
-    minus ``rows / (capacity + 1)``.  NULL keys are ignored.
+    minus ``rows / (capacity + 1)``.  NULL keys are ignored, where the counters
+    are made: a filter before would compute a derived key twice.
     """
-    keys = df.select(F.col(key).cast("string").alias(key)).filter(F.col(key).isNotNull())
+    keys = df.select(F.col(key).cast("string").alias(key))
     summaries = keys.mapInPandas(_misra_gries(capacity, key), schema=f"`{key}` string, count bigint")
     merged = summaries.groupBy(key).agg(F.sum("count").cast("bigint").alias(out))
     return top_k(merged, key, out, k)

@@ -159,9 +159,11 @@ def approx_top_urls(df: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def approx_distinct_urls_per_server(df: DataFrame) -> DataFrame:
-    """Estimated number of distinct targets per server (about 1 % error)."""
-    urls = df.select("server", request_url("line").alias("url")).filter(F.col("url").isNotNull())
-    return approx_distinct(urls, "url", group="server", out="distinct_urls")
+    """Estimated number of distinct targets per server (about 1 % error).
+    Servers without any drop out after the aggregate, where the estimate is 0,
+    so that the target is extracted once per line."""
+    urls = df.select("server", request_url("line").alias("url"))
+    return approx_distinct(urls, "url", group="server", out="distinct_urls").filter("distinct_urls > 0")
 
 
 # --- table queries ----------------------------------------------------------

@@ -135,8 +135,9 @@ def rmse(predicted: DataFrame, actual: str = "rating", prediction: str = "predic
 def predict_latest_ratings(spark: SparkSession, ratings: DataFrame, model_path: str) -> DataFrame:
     """Trains on all but each user's latest pair, saves the model under
     ``model_path`` and returns ``user_id, movie_id, prediction`` for the
-    held-out pairs."""
-    train, test = split_holdout(usable_pairs(ratings))
+    held-out pairs.  The usable pairs are stored once for both sets."""
+    work_dir(spark)
+    train, test = split_holdout(usable_pairs(ratings).checkpoint())
     model = fit_biases(train)
     model.save(model_path)
     stored = BiasModel.load(spark, model_path)

@@ -112,6 +112,14 @@ def mean_rating_by_release_year(ratings: DataFrame, movies: DataFrame) -> DataFr
     )
 
 
+def _titled(best: DataFrame, movies: DataFrame) -> DataFrame:
+    """``best``, a bounded number of movies, with their titles (NULL for those
+    missing from the catalogue).  The catalogue is read once past the broadcast
+    winners; only their titles go on to the outer join."""
+    titles = movies.select("movie_id", "title").join(F.broadcast(best.select("movie_id")), "movie_id")
+    return best.join(F.broadcast(titles), "movie_id", "left")
+
+
 def most_rated_movies(ratings: DataFrame, movies: DataFrame, k: int = TOP_K) -> DataFrame:
     """``movie_id, title, n``: the k movies with the most usable ratings.
 
@@ -120,8 +128,7 @@ def most_rated_movies(ratings: DataFrame, movies: DataFrame, k: int = TOP_K) ->
     """
     usable = _ratings(ratings, "movie_id").filter(F.col("r").isNotNull())
     best = top_k(count_by(usable, "movie_id", "n"), "movie_id", "n", k)
-    titled = movies.select("movie_id", "title").join(F.broadcast(best), "movie_id", "right")
-    return titled.select("movie_id", "title", "n").orderBy(F.col("n").desc(), F.col("movie_id"))
+    return _titled(best, movies).select("movie_id", "title", "n").orderBy(F.col("n").desc(), F.col("movie_id"))
 
 
 def top_movies_by_mean_rating(
@@ -140,8 +147,7 @@ def top_movies_by_mean_rating(
     means = stars.groupBy("movie_id").agg(*partial_mean_columns(F.col("r"))).filter(F.col("n") >= min_ratings)
     order = [F.col("average").desc(), F.col("n").desc(), F.col("movie_id")]
     best = means.orderBy(*order).limit(k)
-    titled = movies.select("movie_id", "title").join(F.broadcast(best), "movie_id", "right")
-    return titled.select("movie_id", "title", "average", "n").orderBy(*order)
+    return _titled(best, movies).select("movie_id", "title", "average", "n").orderBy(*order)
 
 
 def latest_pair_ratings(df: DataFrame) -> DataFrame:

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.logs import log_client, log_time, request_url, split_field, strip_query
 from tallyspark.operators.aggregate import count_by
-from tallyspark.operators.topk import top_k
+from tallyspark.operators.topk import top_k, top_k_per_group
 from tallyspark.plans.tables import table
 
 TOP_K = 20
 SILENCE = 1800  # seconds without a request that end a visit
+BURST = 60  # seconds over which a client's requests are counted for its busiest moment
+SPAN = 7200  # seconds of one client's lines that a task puts in order at once
+NEXT_K = 5
 ANSWER = r'" ([0-9]{3}) ([0-9]+|-)'
 # A whole line, from client to agent; each quoted field is read as short as the rest allows.
 LOG_LINE = (r'(?s)^([^ ]+) [^ ]+ [^ ]+ \[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\] '
@@ -95,6 +98,43 @@ def clean_access_log(df: DataFrame, line: str = "line") -> tuple[DataFrame, Data
     return good, parsed.filter("_at is null").drop("_f", "_at")
 
 
+def _in_spans(rows: DataFrame, reach: int, span: int = SPAN) -> DataFrame:
+    """``rows`` with the number of their ``span`` of time, so that a client with
+    most of the lines is spread over tasks.  Rows that lie within ``reach``
+    seconds of the end of the span before are in that one too, there with
+    ``own`` false, so every own row meets all that follow it within ``reach``."""
+    early = F.pmod("at", F.lit(span)) < reach
+    both = rows.withColumn("back", F.explode(F.when(early, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
+    return both.select(*rows.columns, (F.floor(F.col("at") / span) - F.col("back")).alias("span"), (F.col("back") == 0).alias("own"))
+
+
+def request_bursts(df: DataFrame, line: str = "line", seconds: int = BURST) -> DataFrame:
+    """``client, most_requests, burst_start``: the most lines of each client
+    within any ``seconds`` seconds, and the earliest line that begins such a
+    stretch.  Rows with one ``log_id`` are copies of a line and count once."""
+    rows = df.select("log_id", log_client(line).alias("client"), F.unix_seconds(log_time(line)).alias("at")).distinct()
+    per_second = rows.groupBy("client", "at").agg(F.count("*").alias("n")).filter("at is not null")
+    ahead = Window.partitionBy("client", "span").orderBy("at").rangeBetween(0, seconds - 1)
+    sums = _in_spans(per_second, seconds - 1).withColumn("n", F.sum("n").over(ahead)).filter("own")
+    best = sums.groupBy("client").agg(F.max(F.struct("n", -F.col("at"))).alias("best"))
+    return best.select("client", F.col("best.n").alias("most_requests"), F.timestamp_seconds(-F.col("best.col2")).alias("burst_start"))
+
+
+def next_urls(df: DataFrame, line: str = "line", k: int = NEXT_K, silence: int = SILENCE) -> DataFrame:
+    """``url, next_url, steps, share``: for every URL the ``k`` URLs that clients
+    most often request right after it, at most ``silence`` seconds later, and
+    their share of all steps from it; ties by name.  Rows with one ``log_id``
+    are copies of a line and count once."""
+    rows = df.select("log_id", log_client(line).alias("client"), F.unix_seconds(log_time(line)).alias("at"), request_url(line).alias("url"))
+    rows = rows.distinct().filter("at is not null and url is not null")
+    order = Window.partitionBy("client", "span").orderBy("at", "log_id")
+    pairs = _in_spans(rows, silence).select("own", "at", "url", F.lead("url").over(order).alias("next_url"), F.lead("at").over(order).alias("next_at"))
+    steps = count_by(pairs.filter(F.col("own") & (F.col("next_at") - F.col("at") <= silence)), ["url", "next_url"], "steps")
+    totals = steps.groupBy("url").agg(F.sum("steps").alias("total"))
+    best = top_k_per_group(steps, "url", "next_url", "steps", k)
+    return best.join(totals, "url").select("url", "next_url", "steps", (F.col("steps") / F.col("total")).alias("share"))
+
+
 # --- table queries ----------------------------------------------------------
 
 
@@ -123,6 +163,16 @@ def clean_access_log_table(spark: SparkSession, base: str) -> DataFrame:
     return clean_access_log(table(spark, base, "access_log"))[0]
 
 
+def request_bursts_table(spark: SparkSession, base: str) -> DataFrame:
+    """The busiest minute of every client of the access_log table."""
+    return request_bursts(table(spark, base, "access_log"))
+
+
+def next_urls_table(spark: SparkSession, base: str) -> DataFrame:
+    """What clients of the access_log table request next after every URL."""
+    return next_urls(table(spark, base, "access_log"))
+
+
 # --- file jobs --------------------------------------------------------------
 
 
@@ -174,3 +224,20 @@ FROM (SELECT log_id, server, f, try_strptime(f.stamp, '%d/%b/%Y:%H:%M:%S %z') AS
   SELECT log_id, server, regexp_extract(line, '{LOG_LINE}', ['client', 'stamp', 'request', 'status', 'bytes', 'referrer', 'agent']) AS f FROM access_log))
 WHERE t IS NOT NULL
 """
+
+REQUEST_BURSTS_SQL = f"""
+SELECT client, n AS most_requests, timezone('UTC', min(t)) AS burst_start FROM (
+  SELECT client, t, count(*) OVER (PARTITION BY client ORDER BY t RANGE BETWEEN CURRENT ROW AND INTERVAL 59 SECONDS FOLLOWING) AS n
+  FROM (SELECT DISTINCT log_id, string_split(line, ' ')[1] AS client, {_TIME} AS t FROM access_log) WHERE t IS NOT NULL)
+GROUP BY client, n QUALIFY n = max(n) OVER (PARTITION BY client)
+"""
+
+NEXT_URLS_SQL = f"""
+WITH hits AS (
+  SELECT url, t, lead(url) OVER later AS next_url, lead(t) OVER later AS next_t
+  FROM (SELECT DISTINCT log_id, string_split(line, ' ')[1] AS client, {_TIME} AS t, {_TARGET} AS url FROM access_log)
+  WHERE t IS NOT NULL AND url IS NOT NULL WINDOW later AS (PARTITION BY client ORDER BY t, log_id)),
+steps AS (SELECT url, next_url, count(*) AS steps FROM hits WHERE next_t - t <= INTERVAL 30 MINUTE GROUP BY ALL)
+SELECT url, next_url, steps, steps / sum(steps) OVER (PARTITION BY url) AS share FROM steps
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY steps DESC, next_url) <= 5
+"""

@@ -1,5 +1,7 @@
 """Approximate aggregates stay within their stated error."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tallyspark.operators.approx import heavy_hitters
@@ -27,7 +29,8 @@ def test_approx_top_urls_error(spark, sf001):
     got = {r.url: r.estimated_count for r in logs.approx_top_urls(log).collect()}
     assert len(got) == 20
     assert all(abs(exact[u] - c) <= 0.001 * n for u, c in got.items())
-    assert all(u in got for u, c in exact.items() if c > 0.01 * n) or len(got) == 20
+    least = min(got.values())
+    assert all(u in got or c - 0.001 * n <= least for u, c in exact.items())
 
 
 def test_distinct_estimates(spark, sf001):
@@ -62,5 +65,10 @@ def test_quantiles_are_members_within_rank_error(spark, sf001):
 
 
 def test_yearly_median(spark, sf001):
+    closes = {}
+    for r in table(spark, sf001, "price_quotes").filter("date <> 'Date'").collect():
+        if re.fullmatch(r"\s*[0-9]+(\.[0-9]*)?\s*", r.close or ""):
+            closes.setdefault((r.ticker, r.date[:4]), []).append(float(r.close))
     got = prices.median_close_table(spark, sf001).collect()
-    assert got and all(r.n > 0 and r.median is not None for r in got)
+    assert {(r.ticker, r.year): r.n for r in got} == {k: len(v) for k, v in closes.items()}
+    assert all(r.median in closes[r.ticker, r.year] and _rank_ok(closes[r.ticker, r.year], r.median, 0.5) for r in got)

@@ -1,5 +1,6 @@
 """Streaming jobs resume from their checkpoint and end with the batch result."""
 
+import datetime
 import os
 import shutil
 
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.plans import logs, words
 from tallyspark.plans.tables import table
-from tallyspark.streaming import jobs
+from tallyspark.streaming import archive, jobs
 from tallyspark.streaming.runner import ResultTable, run_to_end
 
 
@@ -144,3 +145,42 @@ def test_top_urls_can_be_read_while_a_batch_is_written(spark, sf001, tmp_dir):
         if folder.endswith("/batch=0"):
             os.makedirs(f"{folder[:-1]}1/_temporary/0")
     assert len(before) == 20 and sorted(map(tuple, jobs.read_top_urls(spark, f"{tmp_dir}/table").collect())) == before
+
+
+def test_archive_keeps_every_line_once(spark, tmp_dir):
+    # Made-up lines: copies in one file, in later files and after restarts; equal texts with ids of their own.
+    def line(day):
+        return f'c - - [{day:02}/Mar/2026:23:30:00 -0100] "GET / HTTP/1.1" 200 1'
+
+    rows = [(i, "s", datetime.datetime(2026, 3, 1), line(1 + i % 4) if i % 5 else f"junk {i % 2}") for i in range(60)]
+    log = spark.createDataFrame(rows, "log_id long, server string, received_at timestamp, line string")
+    files = [f"{tmp_dir}/{i}" for i in range(4)]
+    for i, path in enumerate(files):  # each file repeats half of the one before
+        part = log.filter(F.col("log_id").between(15 * i - 8, 15 * i + 14))
+        part.union(part.limit(3)).coalesce(1).write.parquet(path)
+    source, out = f"{tmp_dir}/source", f"{tmp_dir}/archive"
+    os.makedirs(source)
+
+    def deliver(name, count, checkpoint):
+        for i, path in enumerate(files[:count]):
+            part = next(f for f in os.listdir(path) if f.endswith(".parquet"))
+            shutil.copy2(f"{path}/{part}", f"{source}/{name}-{i}.parquet")
+        run_to_end(archive.run_log_archive(spark, source, log.schema, out, f"{tmp_dir}/{checkpoint}", files_per_batch=1))
+
+    wanted = [(*r, None if r[3].startswith("junk") else datetime.date(2026, 3, 2 + r[0] % 4)) for r in rows]
+    deliver("first", 2, "cp")
+    assert sorted(map(tuple, archive.read_archive(spark, out).collect())) == wanted[:30]
+    deliver("again", 4, "cp")  # resumes, with all files delivered once more
+    assert sorted(map(tuple, archive.read_archive(spark, out).collect())) == wanted
+    deliver("anew", 0, "other")  # a new stream over everything adds nothing
+    assert sorted(map(tuple, archive.read_archive(spark, out).collect())) == wanted
+    archive.add_lines(log.filter("log_id < 5"), out, "x", 0)
+    assert archive.read_archive(spark, out).count() == 60
+
+
+def test_a_repeated_archive_batch_replaces_itself(spark, tmp_dir):
+    # Made-up lines without a time.
+    log = spark.range(20).selectExpr("id AS log_id", "'s' AS server", "timestamp'2026-03-01' AS received_at", "'junk' AS line")
+    for _ in range(2):
+        archive.add_lines(log, f"{tmp_dir}/archive", "x", 3)
+    assert sorted(r.log_id for r in archive.read_archive(spark, f"{tmp_dir}/archive").collect()) == list(range(20))

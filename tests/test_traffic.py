@@ -38,6 +38,31 @@ def test_visits_match_a_walk_through_time(spark):
     assert sorted(map(list, got)) == sorted(wanted)
 
 
+def test_bursts_and_next_urls_match_a_walk_through_time(spark):
+    # Made-up requests: client a has most of them, copies of lines, equal times, and times around the hour.
+    rng = random.Random(8)
+    hits = [(i, rng.choice("aaaaab"), rng.choice([rng.randrange(0, 60_000), 7200 * rng.randrange(8) + rng.randrange(-70, 70)]) + 100, rng.choice("uvwxyz"))
+            for i in range(1500)]
+    rows = [(i, log_line(c, t, f'"GET /{u}?q HTTP/1.1" 200 1')) for i, c, t, u in hits]
+    df = spark.createDataFrame(rows + rows[:300] + [(-1, "d no time"), (-2, log_line("e", 5, "no target"))], "log_id long, line string")
+    start = int(datetime.datetime(2026, 3, 1, tzinfo=UTC).timestamp())
+    bursts, steps = {"e": (1, 5)}, Counter()
+    for client in "ab":
+        mine = sorted((t, i, u) for i, c, t, u in hits if c == client)
+        counts = {t: sum(t <= other < t + 60 for other, _, _ in mine) for t, _, _ in mine}
+        bursts[client] = max((n, -t) for t, n in counts.items())
+        bursts[client] = (bursts[client][0], -bursts[client][1])
+        steps.update((f"/{u}", f"/{v}") for (t, _, u), (later, _, v) in zip(mine, mine[1:]) if later - t <= 1800)
+    got = traffic.request_bursts(df).select("client", "most_requests", F.unix_seconds("burst_start") - start).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == bursts
+    got = {(r.url, r.next_url): (r.steps, r.share) for r in traffic.next_urls(df, k=3).collect()}
+    wanted = {}
+    for url in {u for u, _ in steps}:
+        mine = sorted(((-n, v) for (u, v), n in steps.items() if u == url))
+        wanted |= {(url, v): (-n, pytest.approx(n / sum(m for m, _ in mine))) for n, v in mine[:3]}
+    assert got == wanted
+
+
 def test_log_lines_are_typed_or_set_aside(spark, tmp_dir):
     # Made-up lines.
     good = {
