@@ -11,9 +11,30 @@ local session when run with plain ``python``).
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
 
-from tallyspark.plans import logs, meteorites, partials, prices, ratings, words
+from pyspark.sql import SparkSession
+
+from tallyspark.plans import logs, meteorites, partials, prices, ratings, traffic, words
 from tallyspark.session import build_session
+from tallyspark.streaming import archive, jobs
+from tallyspark.streaming.runner import run_to_end
+
+
+def cleaning(read: Callable, clean: Callable) -> tuple[Callable, list[str]]:
+    """A job that reads raw files and writes the typed rows and the quarantine."""
+    return lambda spark, source, output, quarantine: clean(spark, read(spark, source), output, quarantine), ["input", "output", "quarantine"]
+
+
+def streaming(start: Callable) -> tuple[Callable, list[str]]:
+    """A job that streams in the Parquet files that have arrived since it last
+    ran with the same checkpoint, and stops."""
+    def run(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
+        started = start(spark, source, spark.read.parquet(source).schema, output, checkpoint)
+        run_to_end(started[0] if isinstance(started, tuple) else started)
+
+    return run, ["input", "output", "checkpoint"]
+
 
 # Job name -> (function, argument names after the session).
 JOBS = {
@@ -35,6 +56,19 @@ JOBS = {
     "class-mean-mass-split-fields": (meteorites.run_class_mean_mass_split_fields, ["input", "output"]),
     "rating-ranges": (ratings.run_rating_ranges, ["input", "output"]),
     "rating-ranges-unclamped": (lambda s, i, o: ratings.run_rating_ranges(s, i, o, clamp=False), ["input", "output"]),
+    "clean-quotes": cleaning(prices.read_quote_files, prices.run_clean_quotes),
+    "clean-ratings": cleaning(ratings.read_rating_files, ratings.run_clean_ratings),
+    "clean-meteorites": cleaning(meteorites.read_landing_files, meteorites.run_clean_landings),
+    "clean-access-log": cleaning(lambda spark, path: spark.read.parquet(path), traffic.run_clean_access_log),
+    "stream-url-counts": streaming(jobs.run_url_counts),
+    "stream-hourly-url-counts": streaming(jobs.run_hourly_url_counts),
+    "stream-top-urls": streaming(jobs.run_top_urls),
+    "stream-error-share": streaming(jobs.run_error_share),
+    "stream-word-count": streaming(jobs.run_word_count),
+    "stream-merge-counts": streaming(jobs.run_merge_counts),
+    "stream-rating-ranges": streaming(jobs.run_rating_ranges),
+    "stream-class-mean-mass": streaming(jobs.run_class_mean_mass),
+    "stream-log-archive": streaming(archive.run_log_archive),
 }
 
 

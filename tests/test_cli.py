@@ -5,6 +5,7 @@ import os
 import pytest
 
 from tallyspark import cli
+from tallyspark.streaming import ResultTable
 
 
 def _write(path, lines):
@@ -82,3 +83,24 @@ def test_error_share_job_reads_server_folders(spark, tmp_dir):
     header = "server,requests,errors,error_share"
     assert rows[0] == header
     assert sorted(r for r in rows if r != header) == ["web1,2,1,0.5", "web2,1,1,1.0"]
+
+
+def test_cleaning_jobs_write_typed_rows_and_a_quarantine(spark, tmp_dir):
+    # made-up rows: one usable and one not in each file
+    _write(f"{tmp_dir}/quotes/AB.csv", ["Date,Open,High,Low,Close,Adj Close,Volume", "2020-01-02,1,2,1,1.5,1.5,10", "2020-01-03,1,2,1,null,1,10"])
+    _write(f"{tmp_dir}/ratings/r.csv", ["userId,movieId,rating,timestamp", "1,2,3.5,100", "1,3,9,100"])
+    _write(f"{tmp_dir}/landings/m.csv", ["name;id;nametype;recclass;mass (g);fall;year;reclat;reclong;GeoLocation",
+                                         "Aachen;1;Valid;L5;21;Fell;1880;50.7;6.0;x", "None;2;Valid;L5;;Fell;1880;50.7;6.0;x"])
+    for job, source in (("clean-quotes", "quotes"), ("clean-ratings", "ratings"), ("clean-meteorites", "landings")):
+        cli.main([job, f"{tmp_dir}/{source}", f"{tmp_dir}/{job}/good", f"{tmp_dir}/{job}/bad"])
+        assert [spark.read.parquet(f"{tmp_dir}/{job}/{part}").count() for part in ("good", "bad")] == [1, 1]
+
+
+def test_streaming_jobs_go_on_where_they_stopped(spark, tmp_dir):
+    # made-up lines
+    source, args = f"{tmp_dir}/in", [f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/checkpoint"]
+    for text in ("uno dos", "dos tres"):
+        spark.createDataFrame([(text,)], "line string").coalesce(1).write.mode("append").parquet(source)
+        cli.main(["stream-word-count", *args])
+    got = ResultTable(f"{tmp_dir}/out", ("word",)).read(spark)
+    assert {r.word: r.n for r in got.collect()} == {"uno": 1, "dos": 2, "tres": 1}
