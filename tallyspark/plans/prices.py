@@ -14,6 +14,7 @@ from tallyspark.functions.values import text_prefix, to_number, to_whole_number
 from tallyspark.operators.aggregate import merge_means, partial_mean_columns
 from tallyspark.operators.shaping import drop_header_rows
 from tallyspark.plans.tables import table
+from tallyspark.session import stored
 from tallyspark.sources.delimited import read_csv, text_schema, write_csv
 from tallyspark.sources.partials import write_partials
 from tallyspark.sources.text import file_text
@@ -22,6 +23,8 @@ from tallyspark.sources.text import file_text
 QUOTE_FIELDS = ("date", "open", "high", "low", "close", "adj_close", "volume")
 # Relative rank error accepted by the approximate median (1 / accuracy).
 MEDIAN_ACCURACY = 10000
+SHARED_DAYS = 3  # returns that two stocks must share to be compared
+SAME_RETURN = 1e-12  # returns closer than this are equal but for rounding
 
 
 def quotes(df: DataFrame) -> DataFrame:
@@ -83,6 +86,35 @@ def yearly_close_change(df: DataFrame) -> DataFrame:
     )
 
 
+def daily_prices(df: DataFrame) -> DataFrame:
+    """``ticker, day, price``: the mean of each day's usable closes above 0, with
+    the day counted from 1970."""
+    rows = df.select("ticker", F.unix_date(trade_date("date")).alias("day"), to_number("close").alias("close"))
+    return rows.filter("day is not null and close > 0").groupBy("ticker", "day").agg(F.avg("close").alias("price"))
+
+
+def stock_correlations(df: DataFrame, least_days: int = SHARED_DAYS) -> DataFrame:
+    """``ticker_a, ticker_b, days, correlation``: how closely the daily log
+    returns of every two stocks move together, for pairs that share at least
+    ``least_days`` returns.
+
+    Returns are shared when both stocks have one from the same day to the same
+    day.  The correlation is NULL if either stock's shared returns are all
+    equal.  Stocks meet day by day, and the sums of a pair are formed where its
+    days meet, so one row per task and pair is moved.
+    """
+    order = Window.partitionBy("ticker").orderBy("day")
+    steps = daily_prices(df).select("ticker", "day", F.lag("day").over(order).alias("before"), F.log(F.col("price") / F.lag("price").over(order)).alias("change"))
+    returns = stored(steps.filter("before is not null"), "returns")
+    a, b = (returns.select("day", "before", F.col("ticker").alias(f"ticker_{s}"), F.col("change").alias(s)) for s in "ab")
+    met = a.join(b, ["day", "before"]).filter("ticker_a < ticker_b")
+    sums = met.groupBy("ticker_a", "ticker_b").agg(
+        F.count("*").alias("days"), F.covar_pop("a", "b").alias("together"), (F.stddev_pop("a") * F.stddev_pop("b")).alias("apart"),
+        F.least(F.max("a") - F.min("a"), F.max("b") - F.min("b")).alias("spread"))
+    correlation = F.when(F.col("spread") > SAME_RETURN, F.try_divide("together", "apart"))
+    return sums.filter(F.col("days") >= least_days).select("ticker_a", "ticker_b", "days", correlation.alias("correlation"))
+
+
 def stock_risk(df: DataFrame) -> DataFrame:
     """``ticker, days, volatility, max_drawdown, peak_date, trough_date``: the
     sample standard deviation of the daily log returns (NULL below three days),
@@ -94,8 +126,7 @@ def stock_risk(df: DataFrame) -> DataFrame:
     day before a stock's days are put in order, so one task gets at most one row
     per calendar day, however many quotes a stock has.
     """
-    rows = df.select("ticker", F.unix_date(trade_date("date")).alias("day"), to_number("close").alias("close"))
-    daily = rows.filter("day is not null and close > 0").groupBy("ticker", "day").agg(F.avg("close").alias("price"))
+    daily = daily_prices(df)
     order = Window.partitionBy("ticker").orderBy("day")
     peak = F.max(F.struct("price", (-F.col("day")).alias("before"))).over(order)
     steps = daily.withColumns({"change": F.log(F.col("price") / F.lag("price").over(order)), "peak": peak})
@@ -208,6 +239,11 @@ def ticker_mean_close_table(spark: SparkSession, base: str) -> DataFrame:
     return ticker_mean_close(table(spark, base, "price_quotes"))
 
 
+def stock_correlations_table(spark: SparkSession, base: str) -> DataFrame:
+    """Correlation of the daily returns of every two stocks of price_quotes."""
+    return stock_correlations(table(spark, base, "price_quotes"))
+
+
 def stock_risk_table(spark: SparkSession, base: str) -> DataFrame:
     """Volatility and deepest fall of every stock of the price_quotes table."""
     return stock_risk(table(spark, base, "price_quotes"))
