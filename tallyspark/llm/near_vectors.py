@@ -9,6 +9,7 @@ that meet in a filter are compared exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache
 
@@ -22,57 +23,80 @@ from tallyspark.operators.components import components
 from tallyspark.plans.tables import table
 
 SIMILAR = 0.9
-TURNS, CODE = 16, 64  # rotations, and most directions for each half; filters are all pairs of a rotation
+TURNS, CODE = 16, 64  # rotations, and directions for each half in a small table; filters are all pairs of a rotation
+CODE_ROWS = 2**16  # vectors up to which CODE directions do
+LARGEST_CODE = 4096  # enough for 250 million vectors
+BEST = 64  # directions of each half that are paired to find the least sum
 MISSED = 0.01  # share of pairs at SIMILAR that may meet in no filter
 BLOCK = 1024  # vectors of a filter that are compared at once
-PAIR_BITS = 20  # a filter and two block numbers share one key
+PAIR_BITS = 17  # a filter and two block numbers share one key
 PAIR_BITS_SET = (1 << PAIR_BITS) - 1
 
 
+def code_size(vectors: int) -> int:
+    """Directions for each half in a table of so many vectors.  The number of
+    filters grows with the table, so that the vectors in each, and the work for
+    each vector, hardly grow."""
+    doublings = max(0, math.ceil(math.log2(max(vectors, 1) / CODE_ROWS) / 2))
+    return min(CODE << doublings, LARGEST_CODE)
+
+
 @cache
-def directions(d: int) -> tuple[np.ndarray, np.ndarray, float]:
-    """The directions for both halves of vectors with ``d`` components, and the
-    least sum of two products at which a filter keeps a vector.  Random pairs
-    at SIMILAR set it: all but MISSED of them meet in a filter."""
+def directions(d: int, code: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """``code`` directions for both halves of vectors with ``d`` components, and
+    the least sum of two products at which a filter keeps a vector.  Random
+    pairs at SIMILAR set it: all but MISSED of them meet in a filter."""
     random = np.random.default_rng(d)
     half, halves = max(1, d // 2), ([], [])
-    size = min(CODE, 2**half)  # short vectors need few
+    size = min(code, 2**half)  # short vectors need few
     for _ in range(TURNS):
         rotation = np.linalg.qr(random.standard_normal((d, d)))[0]
         for side, part in zip(halves, (rotation[:, :half], rotation[:, half:])):
-            code = random.standard_normal((part.shape[1], size))
-            side.append(part @ (code / np.maximum(np.linalg.norm(code, axis=0), 1e-300)))
+            drawn = random.standard_normal((part.shape[1], size))
+            side.append(part @ (drawn / np.maximum(np.linalg.norm(drawn, axis=0), 1e-300)))
     a, b = random.standard_normal((2, 1000, d))
     a /= np.linalg.norm(a, axis=1, keepdims=True)
     b -= (a * b).sum(1, keepdims=True) * a
     b *= np.sqrt(1 - SIMILAR**2) / np.maximum(np.linalg.norm(b, axis=1, keepdims=True), 1e-300)
+    b += SIMILAR * a
     best = np.full(len(a), -np.inf)
     for one, two in zip(*halves):
-        sums = [(v @ one)[:, :, None] + (v @ two)[:, None] for v in (a, SIMILAR * a + b)]
-        best = np.maximum(best, np.minimum(*sums).max((1, 2)))
+        (a1, b1), (a2, b2) = (nearest_both(a @ side, b @ side) for side in (one, two))
+        sums = np.minimum(a1[:, :, None] + a2[:, None], b1[:, :, None] + b2[:, None])
+        best = np.maximum(best, sums.max((1, 2)))
     return np.hstack(halves[0]), np.hstack(halves[1]), float(np.quantile(best, MISSED))
 
 
-def filters_of(vectors: np.ndarray) -> list[np.ndarray]:
+def nearest_both(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The columns, BEST at most, in which the smaller of both values is largest."""
+    if a.shape[1] <= BEST:
+        return a, b
+    columns = np.argpartition(-np.minimum(a, b), BEST, axis=1)[:, :BEST]
+    return np.take_along_axis(a, columns, 1), np.take_along_axis(b, columns, 1)
+
+
+def filters_of(vectors: np.ndarray, code: int = CODE) -> list[np.ndarray]:
     """The filters that keep each of the unit vectors, in ascending order.
     First-half directions that cannot reach the cap with the best second half
     are left out before the pairs are looked at."""
-    first, second, least = directions(vectors.shape[1])
+    first, second, least = directions(vectors.shape[1], code)
     one, two = ((vectors @ side).reshape(len(vectors) * TURNS, -1) for side in (first, second))
     row, i = np.nonzero(one >= least - two.max(1)[:, None])
     at, j = np.nonzero(one[row, i][:, None] + two[row] >= least)
     vector, turn = np.divmod(row[at], TURNS)
-    return np.split((turn * CODE + i[at]) * CODE + j, np.searchsorted(vector, np.arange(1, len(vectors))))
+    return np.split((turn * code + i[at]) * code + j, np.searchsorted(vector, np.arange(1, len(vectors))))
 
 
-def kept_by_filters(vectors: DataFrame) -> DataFrame:
+def kept_by_filters(vectors: DataFrame, code: int) -> DataFrame:
     """Adds the array ``filters`` to ``vectors`` (``id``, ``n``, ``vector``)."""
+    step = max(1, BLOCK * CODE**2 // code**2)  # as many sums at once for any code
+
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), BLOCK):
-                piece = batch.iloc[at:at + BLOCK]
+            for at in range(0, len(batch), step):
+                piece = batch.iloc[at:at + step]
                 by_length = piece.groupby(piece["vector"].str.len(), sort=False)
-                yield pd.concat([p.assign(filters=filters_of(unit(p["vector"]))) for _, p in by_length])
+                yield pd.concat([p.assign(filters=filters_of(unit(p["vector"]), code)) for _, p in by_length])
 
     return vectors.mapInPandas(rows, "id long, n long, vector array<double>, filters array<long>")
 
@@ -160,7 +184,7 @@ def near_vectors(vectors: DataFrame, vec: str = "vec_id", embedding: str = "embe
     whole = stored(rows.withColumn("vector", F.when(usable, F.transform("vector", lambda x: x + F.lit(0.0)))), "vectors")
     known = whole.filter("vector is not null")
     distinct = stored(known.groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("n")), "distinct-vectors")
-    found = stored(compared(kept_by_filters(distinct.select("id", "n", "vector"))), "vector-links")
+    found = stored(compared(kept_by_filters(distinct.select("id", "n", "vector"), code_size(distinct.count()))), "vector-links")
     linked = found.groupBy("id").agg(F.sum("n_links").alias("others"))
     groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("id", "group")
     summary = (distinct.join(linked, "id", "left").join(groups, F.col("id") == F.col("group"), "left")

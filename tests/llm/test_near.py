@@ -132,15 +132,31 @@ def test_near_vectors(spark, monkeypatch, block):
 
 @pytest.mark.parametrize("size", [2, 3, 16, 64, 300])
 @pytest.mark.parametrize("cosine", [0.9, 0.92, 0.95])
-def test_isolated_near_vectors_meet_in_a_filter(size, cosine):
+@pytest.mark.parametrize("code", [64, 256])
+def test_isolated_near_vectors_meet_in_a_filter(size, cosine, code):
     one, two = np.random.default_rng(size + 1).standard_normal((2, 400, size))
     one /= np.linalg.norm(one, axis=1, keepdims=True)
     two -= (one * two).sum(1, keepdims=True) * one
     two = cosine * one + math.sqrt(1 - cosine**2) * two / np.linalg.norm(two, axis=1, keepdims=True)
-    met = [len(np.intersect1d(a, b)) > 0 for a, b in zip(*map(near_vectors.filters_of, (one, two)))]
+    met = [len(np.intersect1d(a, b)) > 0 for a, b in zip(*(near_vectors.filters_of(v, code) for v in (one, two)))]
     assert np.mean(met) >= 0.96
 
 
+def test_more_vectors_get_more_filters():
+    assert [near_vectors.code_size(n) for n in (0, 1, 65_536, 65_537, 262_144, 1_000_000, 10**12)] == [64, 64, 64, 128, 128, 256, 4096]
+    vectors = np.random.default_rng(3).standard_normal((500, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    kept = [sum(map(len, near_vectors.filters_of(vectors, code))) for code in (64, 256)]
+    assert kept[1] < 2 * kept[0]  # of 16 times as many filters
+    # The last filter and the largest block numbers still fit in one key.
+    assert (near_vectors.TURNS * near_vectors.LARGEST_CODE**2 << 2 * near_vectors.PAIR_BITS) < 2**63
+
+
+def test_links_with_more_filters(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "CODE_ROWS", 20)
+    test_isolated_near_vectors_are_linked(spark)
+
+
 def test_isolated_near_vectors_are_linked(spark):
     """Every vector has one near copy, at cosines from 0.9 to 0.95."""
     random = np.random.default_rng(4)
