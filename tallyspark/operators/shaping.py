@@ -50,8 +50,9 @@ def project(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return df.select(*[expr.alias(name) for name, expr in columns.items()])
 
 
-def replace_value(df: DataFrame, old: str, new: str, subset: Sequence[str]) -> DataFrame:
-    """Replaces whole cell values in the named string columns only."""
+def replace_value(df: DataFrame, old: str, new: str | None, subset: Sequence[str]) -> DataFrame:
+    """Replaces whole cell values in the named string columns only, with NULL
+    if ``new`` is None."""
     return df.replace(old, new, subset=list(subset))
 
 

@@ -14,6 +14,7 @@ from tallyspark.functions.logs import log_day, log_hour_start, request_status, r
 from tallyspark.functions.text import matches_word
 from tallyspark.operators.aggregate import count_by
 from tallyspark.operators.approx import approx_distinct, heavy_hitters
+from tallyspark.operators.shaping import drop_unparsed
 from tallyspark.operators.topk import top_k, top_k_ascending, top_k_per_group
 from tallyspark.plans.tables import table
 from tallyspark.sources.delimited import write_csv
@@ -293,7 +294,7 @@ def run_quarantine(spark: SparkSession, access_log: DataFrame, good_path: str, q
     """Splits a log table into rows with a request URL and quarantined rows
     without one, each written to its own Parquet output."""
     with_url = access_log.withColumn("url", request_url("line"))
-    with_url.filter(F.col("url").isNotNull()).write.mode("overwrite").parquet(good_path)
+    drop_unparsed(with_url, "url").write.mode("overwrite").parquet(good_path)
     with_url.filter(F.col("url").isNull()).drop("url").write.mode("overwrite").parquet(quarantine_path)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyspark.functions.values import four_digit_year, to_number
 from tallyspark.operators.aggregate import count_by, partial_mean_columns
-from tallyspark.operators.shaping import drop_header_rows, drop_missing
+from tallyspark.operators.shaping import drop_header_rows, drop_missing, project, replace_value, select_positions
 from tallyspark.operators.topk import top_k
 from tallyspark.plans.tables import table
 from tallyspark.sources.delimited import read_csv, read_delimited, write_csv
@@ -39,8 +39,8 @@ LANDING_SCHEMA = StructType(
 
 def masses(df: DataFrame) -> DataFrame:
     """``category, mass`` for the rows with a usable mass."""
-    rows = df.select(F.nullif(F.col("recclass"), F.lit("")).alias("category"), to_number("mass_g").alias("mass"))
-    return drop_missing(rows, "mass")
+    classed = replace_value(df, "", None, ["recclass"])
+    return drop_missing(project(classed, {"category": F.col("recclass"), "mass": to_number("mass_g")}), "mass")
 
 
 def class_mean_mass(df: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def class_mean_mass_of_lines(lines: DataFrame, value: str = "value") -> DataFram
     rows = lines.select(fields.alias("f")).filter(
         (F.size("f") >= 5) & ~F.get("f", 0).eqNullSafe("name") & (F.get("f", 4) != "")
     )
-    parsed = rows.select(F.get("f", 3).alias("category"), to_number(F.get("f", 4)).alias("mass"))
+    parsed = select_positions(rows, {"category": 3, "mass": 4}, "f").withColumn("mass", to_number("mass"))
     return drop_missing(parsed, "mass").groupBy("category").agg(*partial_mean_columns(F.col("mass")))
 
 

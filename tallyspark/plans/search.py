@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.functions.logs import split_field
+from tallyspark.functions.logs import quoted_span, split_field
 from tallyspark.functions.text import tokenize_then_fold
+from tallyspark.operators.shaping import drop_unparsed
 from tallyspark.operators.topk import top_k_per_group
 from tallyspark.plans.tables import table
 from tallyspark.plans.words import word_count_per_path
@@ -29,7 +30,7 @@ def searched_phrase(line: Column | str) -> Column:
     """The phrase that a request looks for: the value of the first parameter
     ``q`` of its target, decoded as web forms are; NULL without one or when it
     is not encoded UTF-8, and empty text when there is no such parameter."""
-    target = split_field(F.regexp_extract(line, r'(?s)^[^"]*"(.*)"', 1), " ", 1)
+    target = split_field(quoted_span(line), " ", 1)
     encoded = F.regexp_extract(target, "[?&]q=([^&#]*)", 1)
     return F.when(~F.regexp_replace(encoded, ENCODED_CHARACTER, "").contains("%"), F.try_url_decode(encoded))
 
@@ -54,9 +55,11 @@ def best_files(phrases: DataFrame, weights: DataFrame, path: str = "path", k: in
 
     Phrases of the same words share their answer, so files are ranked once per
     set of words, and the k best of each are joined back to the phrases.
+    Distinct phrases are stored before any is dropped, so that each line is
+    taken apart once.
     """
     words = F.array_sort(F.array_distinct(tokenize_then_fold("phrase")))
-    asked = stored(phrases.select("phrase").distinct().select("phrase", words.alias("words")).filter(F.size("words") > 0), "phrases")
+    asked = drop_unparsed(stored(phrases.select("phrase").distinct(), "phrases"), "phrase").select("phrase", words.alias("words"))
     sets = asked.select("words").distinct().select("words", F.explode("words").alias("word"))
     scores = sets.join(weights, "word").groupBy("words", path).agg(F.sum("weight").alias("score"))
     return asked.join(top_k_per_group(scores, "words", path, "score", k), "words").select("phrase", path, "score")
