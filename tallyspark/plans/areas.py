@@ -40,6 +40,21 @@ def landing_places(df: DataFrame) -> DataFrame:
     return known.groupBy("latitude", "longitude").agg(F.count("*").alias("landings"), F.sum("mass").alias("mass"))
 
 
+def neighbours(cubes: DataFrame, side: int) -> DataFrame:
+    """``a, b``: every two cubes that may hold places in reach of each other.
+
+    A cube's diagonal is the reach, so those are at most two steps apart.  Most
+    steps lead to empty cubes, many times more than there are places.  Hence
+    only ids are paired here, by a merge join, which never holds one side
+    in memory however small Spark takes it to be.
+    """
+    steps = [(x, y, z) for x in range(-2, 3) for y in range(-2, 3) for z in range(-2, 3) if (x, y, z) > (0, 0, 0)]
+    step = F.explode(F.array(*(F.struct(*(F.lit(v).alias(n) for v, n in zip(s, "xyz"))) for s in steps)))
+    ahead = cubes.select(F.col("cube").alias("a"), "at", step.alias("step"))
+    ahead = ahead.select("a", _cube(*(F.col(f"at.{n}") + F.col(f"step.{n}") for n in "xyz"), side).alias("b"))
+    return ahead.join(cubes.select(F.col("cube").alias("b")).hint("merge"), "b").select("a", "b")
+
+
 def areas(places: DataFrame, reach: float = REACH_KM, radius: float = EARTH_KM) -> DataFrame:
     """``latitude, longitude, landings, total_mass_g`` of every area: places
     within ``reach`` km, or linked by a chain of such steps.  The position is
@@ -62,12 +77,9 @@ def areas(places: DataFrame, reach: float = REACH_KM, radius: float = EARTH_KM)
         F.first("at").alias("at"), F.array(*outermost).alias("ends"), F.count("*").alias("places"), F.min(F.struct("latitude", "longitude")).alias("south"),
         F.sum("landings").alias("landings"), F.sum("mass").alias("mass")), "cubes")
 
-    # a cube's diagonal is the reach, so cubes in reach are at most two steps away
-    steps = [(x, y, z) for x in range(-2, 3) for y in range(-2, 3) for z in range(-2, 3) if (x, y, z) > (0, 0, 0)]
-    step = F.explode(F.array(*(F.struct(*(F.lit(v).alias(n) for v, n in zip(s, "xyz"))) for s in steps)))
-    ahead = cubes.select(F.col("cube").alias("a"), F.col("ends").alias("ends_a"), "at", step.alias("step"))
-    ahead = ahead.select("a", "ends_a", _cube(*(F.col(f"at.{n}") + F.col(f"step.{n}") for n in "xyz"), side).alias("b"))
-    pairs = ahead.join(cubes.select(F.col("cube").alias("b"), F.col("ends").alias("ends_b"), "places"), "b")
+    met = neighbours(cubes, side)
+    pairs = met.join(cubes.select(F.col("cube").alias("a"), F.col("ends").alias("ends_a")), "a").join(
+        cubes.select(F.col("cube").alias("b"), F.col("ends").alias("ends_b"), "places"), "b")
     linked = F.exists("ends_a", lambda a: F.exists("ends_b", lambda b: _near(a, b, chord)))
     pairs = stored(pairs.select("a", "b", "places", linked.alias("linked")), "neighbours")
     links = pairs.filter("linked").select("a", "b")

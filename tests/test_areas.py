@@ -53,3 +53,13 @@ def test_areas_match_a_full_search(spark, monkeypatch, spread):
                  for r in areas.areas(areas.landing_places(df)).collect())
     assert got == slow_areas(rows) and len(got) > 20
     assert areas.areas(areas.landing_places(df.limit(0))).count() == 0
+
+
+def test_steps_to_empty_cubes_are_not_held_in_memory(spark):
+    # Made-up cubes in a row, every third one empty.
+    cubes = spark.createDataFrame([(((x + 50) * 100 + 50) * 100 + 50, (x, 0, 0)) for x in range(9) if x % 3], "cube long, at struct<x:long,y:long,z:long>")
+    met = areas.neighbours(cubes, 100)
+    number = {((x + 50) * 100 + 50) * 100 + 50: x for x in range(9)}
+    assert sorted((number[r.a], number[r.b]) for r in met.collect()) == [(1, 2), (2, 4), (4, 5), (5, 7), (7, 8)]
+    plan = met._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
