@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,28 +20,70 @@ from tallyspark.session import stored, work_dir
 
 TOP_K = 10
 COMMON_USERS = 10  # users that two movies must share
-CHUNK = 256  # ratings of a user that are paired at once
+CHUNK = 2048  # movies of a block; every two blocks are compared at once
+SHARE = 2_000_000  # ratings for which a table gets one more pair of blocks
+PRODUCTS = 1 << 20  # products, or finished sums, that are held at once
 NEIGHBOURS = 50  # movies kept with each movie of the model
 TASTE = 4.0  # weight of a user's own ratings against what everybody watches
 
 
+def add_up_products(blocks: int, width: int) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """For two blocks of movies: sums up the products of the ratings that each
+    user gave in both, in one table of ``width`` times ``width`` sums.  Users
+    stream through it, so their number takes no memory."""
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        i, j = (k.as_py() for k in key)
+        dot, common = np.zeros(width * width), np.zeros(width * width, "int64")
+        for batch in batches:
+            at_i, at_j = (batch.column(c).flatten().to_numpy() // blocks for c in ("of_i", "of_j"))
+            by_i, by_j = (batch.column(c).flatten().to_numpy() for c in ("by_i", "by_j"))
+            n_i, n_j = (pc.list_value_length(batch.column(c)).to_numpy() for c in ("of_i", "of_j"))
+            # every rating in block i meets the user's run of ratings in block j
+            meets, first = np.repeat(n_j, n_i), np.repeat(np.cumsum(n_j) - n_j, n_i)
+            done = np.cumsum(meets, dtype="int64")
+            cuts = np.searchsorted(done, np.arange(0, done[-1], PRODUCTS), "right")
+            for lo, hi in zip(cuts, [*cuts[1:], len(meets)]):
+                n = meets[lo:hi]
+                x = np.repeat(np.arange(lo, hi), n)
+                y = np.arange(len(x)) + np.repeat(first[lo:hi] - (np.cumsum(n) - n), n)
+                cell = at_i[x] * width + at_j[y]
+                np.add.at(dot, cell, by_i[x] * by_j[y])
+                np.add.at(common, cell, 1)
+        cells = np.flatnonzero(common)
+        if i == j:
+            cells = cells[cells // width < cells % width]
+        for lo in range(0, len(cells), PRODUCTS):
+            part = cells[lo:lo + PRODUCTS]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (part // width * blocks + i, part % width * blocks + j, dot[part], common[part])], ["x", "y", "dot", "common"])
+
+    return add_up
+
+
 def rated_together(pairs: DataFrame, chunk: int = CHUNK) -> DataFrame:
     """``a, b, dot, common``: for every two movies with a user in common, the
     sum of the products of their ratings and the number of those users.
 
-    A user's ratings are dealt into chunks and every two chunks meet on their
-    own, so a user with very many ratings is spread over many tasks.  The
-    products are summed up where they arise, before anything else is moved.
+    Movies are dealt into blocks of about ``chunk``, and every two blocks meet
+    on their own.  What is moved are the ratings, once for each block, and the
+    finished sums, never the products.  More ratings make more blocks, so that
+    the work of one task stays the same.
     """
-    parts = pairs.groupBy("user_id").agg(F.ceil(F.count("*") / chunk).alias("parts"))
-    dealt = pairs.join(parts, "user_id").withColumn("part", F.pmod(F.xxhash64("movie_id"), "parts"))
-    chunks = dealt.groupBy("user_id", "parts", "part").agg(F.collect_list(F.struct("movie_id", "rating")).alias("rated"))
-    one = chunks.select("user_id", F.col("part").alias("i"), F.explode(F.sequence("part", F.col("parts") - 1)).alias("j"), F.col("rated").alias("of_i"))
-    two = chunks.select("user_id", F.explode(F.sequence(F.lit(0).cast("long"), "part")).alias("i"), F.col("part").alias("j"), F.col("rated").alias("of_j"))
-    met = one.join(two, ["user_id", "i", "j"]).select("i", "j", F.explode("of_i").alias("x"), "of_j").select("i", "j", "x", F.explode("of_j").alias("y"))
-    met = met.filter("i <> j or x.movie_id < y.movie_id")
-    return met.groupBy(F.least("x.movie_id", "y.movie_id").alias("a"), F.greatest("x.movie_id", "y.movie_id").alias("b")).agg(
-        F.sum(F.col("x.rating") * F.col("y.rating")).alias("dot"), F.count("*").alias("common"))
+    rated = pairs.groupBy("movie_id").agg(F.count("*").alias("n"))
+    movies, ratings = rated.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    blocks = max(1, math.ceil(movies / chunk), math.ceil(math.sqrt(ratings / SHARE)))
+    dealt = rated.select("movie_id", F.pmod(F.xxhash64("movie_id"), F.lit(blocks)).alias("block"))
+    place = F.row_number().over(Window.partitionBy("block").orderBy("movie_id")) - 1
+    numbers = stored(dealt.select("movie_id", (place * blocks + F.col("block")).alias("number")), "movie-numbers")
+    width = (numbers.agg(F.max("number")).first()[0] or 0) // blocks + 1
+
+    parts = pairs.join(numbers, "movie_id").groupBy("user_id", (F.col("number") % blocks).alias("block")).agg(F.collect_list(F.struct("number", "rating")).alias("rated"))
+    parts = parts.select("user_id", "block", F.col("rated.number").alias("of"), F.col("rated.rating").alias("by"))
+    one, two = (parts.select("user_id", F.col("block").alias(c), F.col("of").alias(f"of_{c}"), F.col("by").alias(f"by_{c}")) for c in "ij")
+    met = one.join(two, "user_id").filter("i <= j").drop("user_id")
+    sums = met.groupBy("i", "j").applyInArrow(add_up_products(blocks, width), "x long, y long, dot double, common long")
+    of_x, of_y = (numbers.select(F.col("number").alias(c), F.col("movie_id").alias(f"movie_{c}")) for c in "xy")
+    return sums.join(of_x, "x").join(of_y, "y").select(F.least("movie_x", "movie_y").alias("a"), F.greatest("movie_x", "movie_y").alias("b"), "dot", "common")
 
 
 def both_ways(together: DataFrame) -> DataFrame:

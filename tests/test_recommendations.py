@@ -28,6 +28,14 @@ def test_pairs_of_movies(spark, chunk):
     assert {(r.a, r.b): [r.dot, r.common] for r in recommendations.rated_together(pairs, chunk).collect()} == wanted
 
 
+def test_products_are_added_up_before_anything_is_moved(spark):
+    # Made-up ratings of 30 movies by 400 users; whatever is shuffled after pairing are sums.
+    pairs = spark.range(400 * 30).selectExpr("id div 30 user_id", "id % 30 movie_id", "1.0D rating")
+    plan = recommendations.rated_together(pairs, 10)._jdf.queryExecution().executedPlan().toString()
+    after = plan[:plan.index("FlatMapGroupsInArrow")]
+    assert "HashAggregate" not in after and "hashpartitioning(a" not in after
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_similar_movies(spark, data_root, name):
     ratings = table(spark, os.path.join(data_root, name), "ratings")
