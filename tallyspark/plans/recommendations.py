@@ -87,9 +87,10 @@ def rated_together(pairs: DataFrame, chunk: int = CHUNK) -> DataFrame:
 
 
 def both_ways(together: DataFrame) -> DataFrame:
-    """Every pair ``(a, b)`` also as ``(b, a)``."""
+    """Every pair ``(a, b)`` also as ``(b, a)``, from one pass over the pairs."""
     rest = [c for c in together.columns if c not in "ab"]
-    return together.select("a", "b", *rest).union(together.select("b", "a", *rest))
+    turned = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return together.select(F.explode(turned).alias("pair"), *rest).select("pair.a", "pair.b", *rest)
 
 
 def similar_movies(ratings: DataFrame, k: int = TOP_K, least_common: int = COMMON_USERS) -> DataFrame:
