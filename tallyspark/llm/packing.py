@@ -12,12 +12,16 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from tallyspark.llm.tables import stored, with_running_total
 from tallyspark.plans.tables import table
@@ -25,7 +29,16 @@ from tallyspark.plans.tables import table
 LENGTH = 4096
 UNIT = 16  # tokens; lengths are rounded up to it when patterns are made
 END = 2  # closes every document
-WORDS_KEPT = 1 << 19
+CHARS = 1 << 23  # of texts whose words are encoded together, besides those of one text
+IDS = pa.list_(pa.uint32())
+# a word of letters below U+0130, which have one lower-case form each, and marks after it; the tokenizer parts the two
+PLAIN = r"^(?P<letters>[A-Za-zªµºÀ-ÖØ-öø-į]*)(?P<rest>[!-/:-@\[-`{-~]*)$"
+# the letter that stands for each byte in a byte-level model: itself if it can be seen, else the next from U+0100 on
+SEEN = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_LETTERS = np.zeros(256, "<u2")
+BYTE_LETTERS[SEEN] = SEEN
+BYTE_LETTERS[BYTE_LETTERS == 0] = np.arange(0x100, 0x200 - len(SEEN))
+BYTE_LETTERS[0x20] = 0x20  # parts the words
 HELD = 1 << 20  # ids that wait to be handed on, besides those of one text
 GAP = 1e-3  # share of the sequences that better patterns could at most still save when the program ends
 ROUNDS = 3000  # of the linear program at most; a plan cut short is complete, only less tight
@@ -33,47 +46,41 @@ ROUNDS = 3000  # of the linear program at most; a plan cut short is complete, on
 
 class WordEncoder:
     """Token ids of texts for a tokenizer that lower-cases and drops white
-    space, so that every run of other characters is encoded on its own.  The
-    ids of words already met are kept, at most WORDS_KEPT of them."""
+    space, so that every run of other characters is encoded on its own.  Each
+    different word of many texts is encoded once, and its ids are then copied
+    to all its places."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
-
-    def _word(self, word: str) -> bytes:
-        """A plain word, or one with a full stop or comma, is looked up in
-        lower case; letters below U+0130 have one lower-case form each."""
-        core, stop = (word[:-1], word[-1]) if word[-1] in ".," and len(word) > 1 else (word, "")
-        if not core.isalpha() or max(core) >= "İ":
-            return self._whole(word)
-        lower = core.lower()
-        ids = self.known.get(lower)
-        if ids is None:
-            mapped = lower if lower.isascii() else self.letters.pre_tokenize_str(lower)[0][0]
-            ids = self.known[lower] = np.array([t.id for t in self.tokenizer.model.tokenize(mapped)], np.uint32).tobytes()
-        return ids + self._whole(stop) if stop else ids
-
-    def encode(self, text: str) -> np.ndarray:
-        if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space for split() alone
-            return np.frombuffer(self._whole(text), np.uint32)
-        words = text.split()
-        ids = list(map(self.known.get, words))
-        if None in ids:
-            if len(self.known) > WORDS_KEPT:
-                self.known.clear()
-            fresh: dict[str, bytes] = {}
-            for i, found in enumerate(ids):
-                if found is None:
-                    word = words[i]
-                    if word not in fresh:
-                        fresh[word] = self._word(word)
-                    ids[i] = fresh[word]
-            self.known.update(fresh)
-        return np.frombuffer(b"".join(ids), np.uint32)
+
+    def _letters(self, words: list[str]) -> pa.Array:
+        """Ids of lower-case words of letters, which the model takes byte by byte."""
+        mapped = BYTE_LETTERS[np.frombuffer(" ".join(words).encode(), np.uint8)].tobytes().decode("utf-16-le")
+        return pa.array([[t.id for t in self.tokenizer.model.tokenize(w)] for w in mapped.split(" ")], IDS)
+
+    def _any(self, words: list[str]) -> pa.Array:
+        return pa.array([self.tokenizer.encode(w, add_special_tokens=False).ids for w in words], IDS)
+
+    def _encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        places = words.flatten().dictionary_encode()
+        parts = pc.extract_regex(places.dictionary, PLAIN)
+        letters = pc.fill_null(pc.utf8_lower(pc.struct_field(parts, "letters")), "").dictionary_encode()
+        rest = pc.coalesce(pc.struct_field(parts, "rest"), places.dictionary).dictionary_encode()  # or the whole word
+        ids = pa.concat_arrays([self._letters(letters.dictionary.to_pylist()), self._any(rest.dictionary.to_pylist())])
+        first_rest = len(ids) - len(rest.dictionary)
+        halves = ids.take(pa.array(np.column_stack([letters.indices, np.add(rest.indices, first_rest)]).ravel()))
+        starts = halves.offsets.take(pa.array(np.arange(0, len(halves) + 1, 2)))
+        found = pa.ListArray.from_arrays(starts, halves.values).take(places.indices)
+        flat = found.values.to_numpy()
+        for start, end in pairwise(found.offsets.take(words.offsets).to_pylist()):
+            yield flat[start:end]
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text; about CHARS characters are encoded at a time."""
+        part = np.cumsum([len(t) for t in texts]) // CHARS
+        for _, some in groupby(zip(part, texts, strict=True), itemgetter(0)):
+            yield from self._encode([text for _, text in some])
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, content: Callable[[np.ndarray], object] = lambda ids: ids.astype(np.int32),
@@ -87,8 +94,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, content: Callable[[np.ndarray]
         columns = ["doc_id", "start", "length", "doc_tokens", "content"]
         for batch in batches:
             out, held = [], 0
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(encoder.encode(text or ""), np.uint32(END))
+            for doc, ids in zip(batch["doc_id"], encoder.encode([text or "" for text in batch["text"]]), strict=True):
+                ids = np.append(ids, np.uint32(END))
                 out += [(doc, at, min(length, len(ids) - at), len(ids), content(ids[at:at + length]))
                         for at in range(0, len(ids), length)]
                 held += len(ids)
