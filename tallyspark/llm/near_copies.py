@@ -196,9 +196,13 @@ def promising(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
     return both.filter(sum((F.get("of_a", i) == F.get("of_b", i)).cast("int") for i in range(BANDS * ROWS)) >= ALIKE).select("a", "b")
 
 
-def between_groups(pairs: DataFrame, links: DataFrame) -> DataFrame:
-    """The ``pairs`` whose ends the ``links`` leave in two groups."""
-    groups = components(links)
+def joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``groups`` (``id``, ``component``) after further ``links``."""
+    return stored(components(links.union(groups.select("id", "component"))), "groups")
+
+
+def between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``pairs`` whose ends are in two of the ``groups``."""
     with_a = pairs.join(groups.select(F.col("id").alias("a"), F.col("component").alias("of_a")), "a", "left")
     both = with_a.join(groups.select(F.col("id").alias("b"), F.col("component").alias("of_b")), "b", "left")
     return both.filter("coalesce(of_a, a) <> coalesce(of_b, b)").select("a", "b")
@@ -289,16 +293,16 @@ def links_between(rows: pd.DataFrame, rarity: np.ndarray) -> np.ndarray:
         root = new
 
 
-def links_across(members: DataFrame, links: DataFrame, texts: DataFrame, rarity) -> DataFrame:
-    """Further links in buckets of more than SMALL texts that ``links`` leave in
-    several groups.  All texts outside the largest group of a bucket are compared
+def links_across(members: DataFrame, groups: DataFrame, texts: DataFrame, rarity) -> DataFrame:
+    """Further links in buckets of more than SMALL texts that are in several of
+    the ``groups``.  All texts outside the largest group of a bucket are compared
     with the whole bucket, in blocks that are dealt out on their own."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for piece in whole_groups(batches, "pair"):
             for _, group in piece.groupby("pair", sort=False):
                 yield pd.DataFrame(links_between(group, rarity.value), columns=["a", "b"])
 
-    groups = components(links).withColumnRenamed("id", "doc")
+    groups = groups.withColumnRenamed("id", "doc")
     large = bucket_sizes(members).filter(F.col("n") > SMALL).select("bucket")
     placed = members.select("bucket", "doc").join(large, "bucket").join(texts.select("doc", F.length("text").alias("size")), "doc").join(
         groups, "doc", "left").withColumn("component", F.coalesce("component", "doc"))
@@ -351,11 +355,10 @@ def near_copies(docs: DataFrame, doc: str = "doc_id", text: str = "text") -> Dat
     members = stored(shared.drop("count").join(central, "doc"), "buckets")
     texts = stored(texts_of(members, whole).join(members.select("doc").distinct(), "doc").dropDuplicates(["doc"]), "candidates")
     pairs = stored(promising(central_pairs(members), own), "pairs")
-    alike = stored(verified(pairs, texts, rarity), "alike")
-    pairs = stored(promising(between_groups(further_pairs(members), alike), own), "pairs")
-    alike = alike.union(stored(verified(pairs, texts, rarity), "alike"))
-    links = alike.union(stored(links_across(members, alike, texts, rarity), "links-across"))
-    found = components(links).select(F.col("id").alias("first"), "component")
+    groups = stored(components(verified(pairs, texts, rarity)), "groups")
+    pairs = stored(promising(between_groups(further_pairs(members), groups), own), "pairs")
+    groups = joined(groups, verified(pairs, texts, rarity))
+    found = joined(groups, links_across(members, groups, texts, rarity)).select(F.col("id").alias("first"), "component")
     groups = copies.join(found, "first", "left").withColumn("group_id", F.coalesce("component", "first"))
     return groups.select("doc", "group_id", (F.col("doc") == F.col("group_id")).alias("kept"))
 

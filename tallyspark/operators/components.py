@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from tallyspark.session import stored
 
 
+def in_stars(edges: DataFrame) -> bool:
+    """Whether every id either hangs directly below one smaller id, and has
+    nothing below itself, or is the top of such ids."""
+    ends = edges.select(F.inline(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("below")),
+                                         F.struct(F.col("b").alias("id"), F.lit(0).alias("below")))))
+    return not ends.groupBy("id").agg(F.max("below").alias("below"), F.count("*").alias("n")).filter("below = 1 and n > 1").count()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``(id, component)``: the smallest id that each linked id reaches.
 
@@ -17,20 +25,17 @@ def components(links: DataFrame) -> DataFrame:
     neighbours of an id are never gathered: a partial aggregate finds the
     smallest, and a join that Spark can split hands it out.  Ids without a
     link to another id do not appear.
+
+    The result can be given again as links, with further ones: groups that
+    those leave alone cost no round.
     """
     edges = stored(links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    seen = None
-    while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen or not state[0]:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-                edges.select("b", "b")).distinct()
-        seen = state
-        both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    while not in_stars(edges):
         # larger neighbours move below the smallest neighbour
-        edges = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = edges.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("m"))
+        edges = edges.join(least, "b", "left").select("a", F.coalesce("m", "b").alias("b"))
         # then smaller neighbours do
         least = edges.groupBy("a").agg(F.min("b").alias("m"))
-        edges = stored(edges.join(least, "a").filter("b > m").select(F.col("b").alias("a"), F.col("m").alias("b")).union(
-            least.select("a", "m")).distinct(), "links")
+        moved = F.inline(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b"))))
+        edges = stored(edges.join(least, "a").select(moved).filter("a > b").distinct(), "links")
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

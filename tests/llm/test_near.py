@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm import near_copies, near_vectors
 from tallyspark.operators.components import components
+from tallyspark.session import stored
 
 
 def groups(ids, links):
@@ -34,6 +35,15 @@ def test_components(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_known_components_cost_no_further_round(spark, monkeypatch):
+    links = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(40, 30), (40, 35)], "a long, b long")
+    known = stored(components(links), "known")
+    written = []
+    monkeypatch.setattr("tallyspark.operators.components.stored", lambda df, name: written.append(name) or stored(df, name))
+    assert sorted(components(known.toDF("a", "b")).collect()) == sorted(known.collect())
+    assert len(written) == 1
+
+
 def texts():
     """Invented words: 12 copies of one text with a word changed in each, a
     pair of exact copies, unrelated texts and odd rows."""
